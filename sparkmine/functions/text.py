@@ -79,9 +79,14 @@ def char_shingles(text: Column | str, k: int) -> Column:
         F.regexp_extract_all(_col(text), F.lit(f"(?s)(?=(.{{{k}}})).") , 1))
 
 
-def word_shingles(text: Column | str, k: int = 2) -> Column:
-    """Distinct runs of ``k`` consecutive words joined by one space."""
-    w = words(text)
+def word_shingles(word_array: Column | str, k: int = 2) -> Column:
+    """Distinct runs of ``k`` consecutive words joined by one space.
+
+    ``word_array`` must be an array column that is already computed (for
+    example ``words(text)`` selected under a name), so the lambda below reads
+    it instead of re-running the tokenizer for every position.
+    """
+    w = _col(word_array)
     if k == 1:
         return F.array_distinct(w)
     n = F.size(w)

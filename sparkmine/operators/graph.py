@@ -157,3 +157,29 @@ def rank_extremes(ranks: DataFrame, k: int = 5, node: str = "node") -> DataFrame
     order = F.when(F.col("side") == "top", -F.col("rank")).otherwise(F.col("rank"))
     w = Window.partitionBy("side").orderBy(order, F.col(node).asc())
     return both.select("side", F.row_number().over(w).cast("int").alias("position"), node, "rank")
+
+
+def connected_components(pairs: DataFrame, a: str = "a", b: str = "b",
+                         max_rounds: int = 100) -> DataFrame:
+    """``(node, group_id)``: the lowest node id connected to each node through ``pairs``.
+
+    Minimum-label propagation: each round every node takes the lowest label
+    among itself and its neighbours, until no label changes.  Rounds are cut
+    from the lineage with ``checkpoint()`` in the session's checkpoint folder.
+    """
+    from sparkmine.session import checkpoint_root
+    checkpoint_root(pairs.sparkSession)
+    e = pairs.select(F.col(a).alias("u"), F.col(b).alias("v"))
+    edges = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().persist()
+    labels = edges.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node"))
+    for _ in range(max_rounds):
+        nb = (edges.join(labels.select(F.col("node").alias("u"), "label"), "u")
+              .groupBy(F.col("v").alias("node")).agg(F.min("label").alias("nl")))
+        new = (labels.join(nb, "node", "left")
+               .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"),
+                       (F.col("nl") < F.col("label")).alias("changed"))).checkpoint()
+        labels = new.select("node", "label")
+        if new.where("changed").limit(1).count() == 0:
+            break
+    edges.unpersist()
+    return labels.select("node", F.col("label").alias("group_id"))
