@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import factorization as MF
 from sparkmine.operators import ingest as I
+from sparkmine.functions.stopwords import SPARK_ENGLISH_STOP_WORDS, sql_list
 from sparkmine.operators import recommend as R
 from sparkmine.session import scratch_path
 from sparkmine.sources.sinks import write_table
@@ -15,6 +16,176 @@ from sparkmine.sources.tables import read_table
 
 DEFAULT_SEED = 42
 
+# The latest valid rating of every (user, film): on-scale, known film, exact repeats once.
+CLEAN_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, ts, n_versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, movie_id) AS n_versions
+  FROM (SELECT DISTINCT r.user_id, r.movie_id, r.rating, r.ts FROM ratings r
+        WHERE r.rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+          AND r.movie_id IN (SELECT movie_id FROM movies)))
+WHERE rn = 1
+"""
+
+# Clean catalogue rows.
+CATALOGUE_SQL = r"""
+WITH b AS (SELECT movie_id, regexp_replace(title, '^\s+|\s+$', '', 'g') AS title, genres FROM movies)
+SELECT movie_id, title,
+       CAST(nullif(regexp_extract(title, '\((\d{4})\)$', 1), '') AS INTEGER) AS year,
+       CASE WHEN genres IS NOT NULL THEN list_sort(list_distinct(list_filter(
+            list_transform(string_split(genres, '|'), lambda p: regexp_replace(p, '^\s+|\s+$', '', 'g')),
+            lambda p: p <> ''))) END AS tags,
+       min(movie_id) OVER (PARTITION BY title) AS canonical_id
+FROM b
+"""
+
+# Raw ratings with their film's catalogue row.
+RATINGS_WITH_ITEMS_SQL = """
+SELECT r.user_id, r.movie_id, r.rating, r.ts, m.title, m.genres FROM ratings r JOIN movies m USING (movie_id)
+"""
+
+# Unit-length genre TF-IDF with smoothed idf plus one.
+ITEM_TFIDF_SQL = f"""
+WITH t AS (SELECT movie_id, unnest(list_filter(regexp_extract_all(lower(replace(genres, '|', ' ')),
+                 '[\\p{{L}}\\p{{N}}_]{{2,}}'), lambda w: NOT list_contains({sql_list(SPARK_ENGLISH_STOP_WORDS)}, w))) AS term
+           FROM movies),
+c AS (SELECT movie_id, term, count(*) AS cnt FROM t GROUP BY ALL),
+d AS (SELECT term, count(*) AS df FROM c GROUP BY term),
+n AS (SELECT count(*)::DOUBLE AS n FROM movies),
+raw AS (SELECT c.movie_id, c.term, c.cnt * (ln((n.n + 1) / (d.df + 1)) + 1) AS raw FROM c JOIN d USING (term), n)
+SELECT movie_id, term, CASE WHEN nrm > 0 THEN raw / nrm ELSE 0 END AS weight
+FROM (SELECT *, sqrt(sum(raw * raw) OVER (PARTITION BY movie_id)) AS nrm FROM raw)
+"""
+
+# Rating-weighted genre profiles.
+USER_PROFILES_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}), v AS ({ITEM_TFIDF_SQL}),
+tot AS (SELECT user_id, sum(rating) AS tot FROM r GROUP BY user_id),
+s AS (SELECT r.user_id, v.term, sum(r.rating * v.weight) AS s FROM r JOIN v USING (movie_id) GROUP BY ALL)
+SELECT s.user_id, s.term, s.s / tot.tot AS weight FROM s JOIN tot USING (user_id) WHERE s.s <> 0
+"""
+
+# Films closest by genre cosine to the lowest-id film's title.
+SIMILAR_ITEMS_SQL = f"""
+WITH v AS ({ITEM_TFIDF_SQL}),
+tt AS (SELECT regexp_replace(title, '^\\s+|\\s+$', '', 'g') AS t FROM movies ORDER BY movie_id LIMIT 1),
+tgt AS (SELECT min(movie_id) AS id FROM movies WHERE regexp_replace(title, '^\\s+|\\s+$', '', 'g') = (SELECT t FROM tt)),
+dots AS (SELECT a.movie_id, sum(a.weight * b.weight) AS cosine FROM v a JOIN v b ON a.term = b.term
+         WHERE b.movie_id = (SELECT id FROM tgt) GROUP BY a.movie_id),
+s AS (SELECT m.movie_id, m.title, m.genres, coalesce(d.cosine, 0.0) AS cosine FROM movies m
+      LEFT JOIN dots d USING (movie_id) WHERE m.movie_id <> (SELECT id FROM tgt))
+SELECT CAST(rank AS INTEGER) AS rank, movie_id, title, genres, cosine FROM (
+  SELECT *, row_number() OVER (ORDER BY round(cosine, 9) DESC, movie_id) AS rank FROM s) WHERE rank <= 5
+"""
+
+# Seeded 80/20 split of the clean ratings.
+HOLDOUT_SQL = f"""
+SELECT user_id, movie_id, rating,
+       (((('0x' || substr(md5('{DEFAULT_SEED}|' || user_id || '|' || movie_id), 1, 8))::UBIGINT) + 0.5)
+        / 4294967296.0) < 0.2 AS is_test
+FROM ({CLEAN_RATINGS_SQL})
+"""
+
+# Held-out RMSE of mean plus user bias plus film bias, clipped to [1, 5].
+BIAS_BASELINE_SQL = f"""
+WITH s AS ({HOLDOUT_SQL}), tr AS (SELECT * FROM s WHERE NOT is_test), te AS (SELECT * FROM s WHERE is_test),
+mu AS (SELECT avg(rating) AS mu FROM tr),
+ub AS (SELECT user_id, avg(rating - (SELECT mu FROM mu)) AS bu FROM tr GROUP BY user_id),
+ib AS (SELECT tr.movie_id, avg(rating - (SELECT mu FROM mu) - ub.bu) AS bi FROM tr JOIN ub USING (user_id) GROUP BY tr.movie_id),
+p AS (SELECT te.rating, least(greatest((SELECT mu FROM mu) + coalesce(ub.bu, 0) + coalesce(ib.bi, 0), 1.0), 5.0) AS pred
+      FROM te LEFT JOIN ub USING (user_id) LEFT JOIN ib USING (movie_id))
+SELECT count(*) AS test_rows, sqrt(avg((rating - pred) * (rating - pred))) AS rmse FROM p
+"""
+
+
+def _neighbors_sql(entity: str, key: str, out: str, k: int = 10) -> str:
+    return f"""
+WITH r AS ({CLEAN_RATINGS_SQL}),
+nrm AS (SELECT {entity} AS id, sqrt(sum(rating * rating)) AS n FROM r GROUP BY {entity}),
+d AS (SELECT a.{entity} AS id, b.{entity} AS nb, sum(a.rating * b.rating) AS dot
+      FROM r a JOIN r b ON a.{key} = b.{key} AND a.{entity} <> b.{entity} GROUP BY ALL),
+s AS (SELECT d.id, d.nb, d.dot / (x.n * y.n) AS sim FROM d JOIN nrm x ON x.id = d.id JOIN nrm y ON y.id = d.nb)
+SELECT id AS {entity}, CAST(rank AS INTEGER) AS rank, nb AS {out}, sim FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(sim, 9) DESC, nb) AS rank FROM s WHERE sim > 0)
+WHERE rank <= {k}
+"""
+
+
+# Ten most similar other users / films by raw-rating cosine.
+USER_NEIGHBORS_SQL = _neighbors_sql("user_id", "movie_id", "neighbor_id")
+ITEM_NEIGHBORS_SQL = _neighbors_sql("movie_id", "user_id", "neighbor_id")
+
+# Each known rating predicted from the user's neighbours who rated the film.
+PREDICT_USER_CF_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}), nb AS ({USER_NEIGHBORS_SQL}),
+c AS (SELECT r.user_id, r.movie_id, sum(nb.sim * o.rating) AS num, sum(nb.sim) AS den, count(*) AS k
+      FROM r JOIN nb USING (user_id) JOIN r o ON o.user_id = nb.neighbor_id AND o.movie_id = r.movie_id GROUP BY ALL)
+SELECT r.user_id, r.movie_id, r.rating, CASE WHEN c.den > 0 THEN c.num / c.den END AS prediction,
+       CAST(coalesce(c.k, 0) AS INTEGER) AS contributors
+FROM r LEFT JOIN c USING (user_id, movie_id)
+"""
+
+# Each known rating predicted from the user's ratings of the film's neighbours.
+PREDICT_ITEM_CF_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}), nb AS ({ITEM_NEIGHBORS_SQL}),
+c AS (SELECT r.user_id, r.movie_id, sum(nb.sim * o.rating) AS num, sum(nb.sim) AS den, count(*) AS k
+      FROM r JOIN nb USING (movie_id) JOIN r o ON o.movie_id = nb.neighbor_id AND o.user_id = r.user_id GROUP BY ALL)
+SELECT r.user_id, r.movie_id, r.rating, CASE WHEN c.den > 0 THEN c.num / c.den END AS prediction,
+       CAST(coalesce(c.k, 0) AS INTEGER) AS contributors
+FROM r LEFT JOIN c USING (user_id, movie_id)
+"""
+
+# Five unrated films per user from the neighbours' ratings.
+USER_CF_RECS_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}), nb AS ({USER_NEIGHBORS_SQL}),
+sc AS (SELECT nb.user_id, o.movie_id, sum(nb.sim * o.rating) / sum(nb.sim) AS score
+       FROM nb JOIN r o ON o.user_id = nb.neighbor_id GROUP BY ALL),
+c AS (SELECT * FROM sc WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = sc.user_id AND r.movie_id = sc.movie_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, score FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank FROM c)
+LEFT JOIN movies USING (movie_id) WHERE rank <= 5
+"""
+
+# Five unrated films per user from the user's ratings of each film's neighbours.
+ITEM_CF_RECS_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}), nb AS ({ITEM_NEIGHBORS_SQL}),
+sc AS (SELECT o.user_id, nb.movie_id, sum(nb.sim * o.rating) / sum(nb.sim) AS score
+       FROM r o JOIN nb ON o.movie_id = nb.neighbor_id GROUP BY ALL),
+c AS (SELECT * FROM sc WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = sc.user_id AND r.movie_id = sc.movie_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, score FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank FROM c)
+LEFT JOIN movies USING (movie_id) WHERE rank <= 5
+"""
+
+# Five films per user closest by cosine to the user's genre profile, rated ones included.
+CONTENT_RECS_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}), v AS ({ITEM_TFIDF_SQL}), p AS ({USER_PROFILES_SQL}),
+pn AS (SELECT user_id, sqrt(sum(weight * weight)) AS n FROM p GROUP BY user_id),
+vn AS (SELECT movie_id, sqrt(sum(weight * weight)) AS n FROM v GROUP BY movie_id),
+d AS (SELECT p.user_id, v.movie_id, sum(p.weight * v.weight) AS dot FROM p JOIN v USING (term) GROUP BY ALL),
+u AS (SELECT DISTINCT user_id FROM r),
+s AS (SELECT u.user_id, m.movie_id, m.title,
+             CASE WHEN pn.n > 0 AND vn.n > 0 THEN coalesce(d.dot, 0) / (pn.n * vn.n) ELSE 0.0 END AS score
+      FROM u CROSS JOIN movies m LEFT JOIN pn ON pn.user_id = u.user_id LEFT JOIN vn ON vn.movie_id = m.movie_id
+      LEFT JOIN d ON d.user_id = u.user_id AND d.movie_id = m.movie_id)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank FROM s)
+WHERE rank <= 5
+"""
+
+# Genre tags as a 0/1 vector over the sorted tag vocabulary.
+MULTI_HOT_SQL = """
+WITH t AS (SELECT movie_id, list_distinct(list_filter(string_split(genres, '|'), lambda p: p <> '')) AS tags FROM movies),
+voc AS (SELECT list_sort(list(DISTINCT tag)) AS v FROM (SELECT unnest(tags) AS tag FROM t))
+SELECT movie_id, list_transform((SELECT v FROM voc), lambda x: CAST(list_contains(coalesce(tags, []), x) AS INTEGER)) AS multi_hot
+FROM t
+"""
+
+# Mean clean rating and rater count of every rated film.
+REWARDS_SQL = f"""
+SELECT movie_id, count(*) AS n, avg(rating) AS reward FROM ({CLEAN_RATINGS_SQL}) GROUP BY movie_id
+"""
+
 
 def _movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "movies")
