@@ -7,15 +7,21 @@ The center list is the only thing that travels to the executors: it is
 inlined into the plan as an array literal, so assignment is a narrow map over
 the points with no shuffle and no join.  Its size is ``k * dim`` doubles and is
 checked against ``MAX_CENTER_VALUES`` before it is inlined.  Each seeding round
-is one scan of the (cached) points followed by a global top-1, which Spark
-runs as a per-partition top-1 and a merge of one row per partition; only the
-chosen center's row reaches the driver.  Every round recomputes the distance
-to all chosen centers from the points themselves, so the plan does not grow
-with the number of rounds and a lost executor recomputes only its own split.
+is one scan of the (cached) points in ``mapInPandas``: the chosen centers are
+broadcast, every task computes its points' distances with NumPy (summed in
+the same order as the Spark expression) and returns its single best
+candidate, so one row per task reaches the driver.  Every round recomputes
+the distance to all chosen centers from the points themselves, so the plan
+does not grow with the number of rounds and a lost executor recomputes only
+its own split.
 """
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,8 +106,63 @@ def objective(points: DataFrame, centers: list[tuple[int, list[float]]]) -> Data
                  F.avg("dist").alias("objective"))
 
 
-def _min_dist(centers: list[tuple[int, list[float]]]) -> Column:
-    return nearest(F.col("features"), centers)["dist"]
+def _seq_sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Squared distances of the rows of ``x`` to ``c``, summed left to right like ``sq_dist``."""
+    acc = np.zeros(len(x))
+    for j in range(x.shape[1]):
+        diff = x[:, j] - c[j]
+        acc = acc + diff * diff
+    return acc
+
+
+def _round_best(points: DataFrame, centers: list[list[float]], mode: str, round_no: int,
+                seed: int) -> dict | None:
+    """The winning point of one seeding round, as ``{point_id, d, features}``.
+
+    Each task computes every point's distance to the chosen centers (broadcast)
+    and returns only its own best candidate, so one row per task reaches the
+    driver.  ``mode`` is ``far`` (largest distance, ties to the lowest id) or
+    ``race`` (smallest ``-ln(u)/d`` over points with ``d > 0``; ``u`` is the
+    seeded draw of the round, computed in the JVM).
+    """
+    bc = points.sparkSession.sparkContext.broadcast(np.array(centers, dtype=np.float64))
+    src = points.select("point_id", "features")
+    if mode == "race":
+        src = src.withColumn("u", uniform(seed, F.lit(round_no), F.col("point_id")))
+    else:
+        src = src.withColumn("u", F.lit(0.0))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cs = bc.value
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["features"].to_numpy())
+            ids = pdf["point_id"].to_numpy()
+            d = np.min(np.vstack([_seq_sq_dist(x, c) for c in cs]), axis=0)
+            if mode == "far":
+                key = -np.round(d, 9)
+                ok = np.ones(len(d), dtype=bool)
+            else:
+                ok = d > 0
+                key = np.where(ok, -np.log(pdf["u"].to_numpy()) / np.where(ok, d, 1.0), np.inf)
+            if not ok.any():
+                continue
+            idx = np.flatnonzero(ok)
+            i = idx[np.lexsort((ids[idx], key[idx]))[0]]
+            cand = (float(key[i]), int(ids[i]), float(d[i]), x[i].tolist())
+            if best is None or cand[:2] < best[:2]:
+                best = cand
+        if best is not None:
+            yield pd.DataFrame({"key": [best[0]], "point_id": [best[1]], "d": [best[2]],
+                                "features": [best[3]]})
+
+    rows = src.mapInPandas(run, "key double, point_id long, d double, features array<double>").collect()
+    if not rows:
+        return None
+    r = min(rows, key=lambda r: (r["key"], r["point_id"]))
+    return {"point_id": r["point_id"], "d": r["d"], "features": list(r["features"])}
 
 
 def _pick(df: DataFrame, order: list[Column]) -> dict | None:
@@ -126,13 +187,11 @@ def kcenter(points: DataFrame, k: int = 10, first: int | None = None) -> list[di
     chosen = [{"center_no": 1, "point_id": start["point_id"], "chosen_dist": None,
                "features": list(start["features"])}]
     while len(chosen) < k:
-        cs = [(c["point_id"], c["features"]) for c in chosen]
-        d = points.select("point_id", "features", _min_dist(cs).alias("d"))
-        nxt = _pick(d, [F.round("d", 9).desc(), F.col("point_id")])
+        nxt = _round_best(points, [c["features"] for c in chosen], "far", len(chosen), 0)
         if nxt is None or nxt["d"] <= 0.0:
             break
         chosen.append({"center_no": len(chosen) + 1, "point_id": nxt["point_id"],
-                       "chosen_dist": nxt["d"], "features": list(nxt["features"])})
+                       "chosen_dist": nxt["d"], "features": nxt["features"]})
     return chosen
 
 
@@ -154,16 +213,11 @@ def kmeanspp(points: DataFrame, k: int = 10, seed: int = 42) -> list[dict]:
     chosen = [{"center_no": 1, "point_id": start["point_id"], "chosen_dist": None,
                "features": list(start["features"])}]
     while len(chosen) < k:
-        cs = [(c["point_id"], c["features"]) for c in chosen]
-        u = uniform(seed, F.lit(len(chosen)), F.col("point_id"))
-        d = (points.select("point_id", "features", _min_dist(cs).alias("d"))
-             .where(F.col("d") > 0)
-             .withColumn("race", -F.ln(u) / F.col("d")))
-        nxt = _pick(d, [F.col("race"), F.col("point_id")])
+        nxt = _round_best(points, [c["features"] for c in chosen], "race", len(chosen), seed)
         if nxt is None:
             break
         chosen.append({"center_no": len(chosen) + 1, "point_id": nxt["point_id"],
-                       "chosen_dist": nxt["d"], "features": list(nxt["features"])})
+                       "chosen_dist": nxt["d"], "features": nxt["features"]})
     return chosen
 
 

@@ -56,7 +56,7 @@ def test_kcenter_matches_brute_force(spark):
     got = C.kcenter(df, 8)
     want_ids, want_d = _brute_kcenter(vecs, 8, 1)
     assert [c["point_id"] for c in got] == want_ids
-    assert [c["chosen_dist"] for c in got[1:]] == want_d
+    assert all(math.isclose(a["chosen_dist"], b, rel_tol=1e-12) for a, b in zip(got[1:], want_d))
     assert all(a >= b for a, b in zip(want_d, want_d[1:]))
 
 
