@@ -48,16 +48,18 @@ def merge_versions(existing: DataFrame | None, good: DataFrame) -> DataFrame:
 
 
 def latest_ratings(versions: DataFrame) -> DataFrame:
-    """One row per ``(user_id, movie_id)``: the winning version and the version count.
+    """One row per ``(user_id, movie_id)``: the winning version and the number of distinct versions.
 
-    The winner is the maximum of ``(ts is not null, ts, rating)``, computed as
-    a partial aggregate before the shuffle, so a pair with many versions costs
-    one row per map task.
+    ``versions`` may hold exact repeats; they count once.  The winner is the
+    maximum of ``(ts is not null, ts, rating)``.  Both aggregates are keyed by
+    the pair, so the plan has a single shuffle on ``(user_id, movie_id)``, with
+    partial aggregation before it.
     """
     key = F.struct(F.col("ts").isNotNull().alias("has_ts"), F.coalesce("ts", F.lit(0)).alias("t"),
                    F.col("rating").alias("r"), F.col("ts").alias("ts"))
     return (versions.groupBy("user_id", "movie_id")
-            .agg(F.max(key).alias("w"), F.count(F.lit(1)).alias("n_versions"))
+            .agg(F.max(key).alias("w"),
+                 F.count_distinct(F.struct("rating", "ts")).alias("n_versions"))
             .select("user_id", "movie_id", F.col("w.r").alias("rating"), F.col("w.ts").alias("ts"),
                     "n_versions"))
 

@@ -194,7 +194,7 @@ def _movies(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest valid rating of each ``(user_id, movie_id)``, cached for reuse within a job."""
     good, _ = I.split_ratings(read_table(spark, base_dir, "ratings"), _movies(spark, base_dir))
-    return I.latest_ratings(I.merge_versions(None, good)).persist(StorageLevel.MEMORY_AND_DISK)
+    return I.latest_ratings(good).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_ratings_ingest(spark: SparkSession, raw: DataFrame, movies: DataFrame, table_dir: str) -> DataFrame:
