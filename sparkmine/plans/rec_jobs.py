@@ -157,22 +157,62 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, score FROM (
 LEFT JOIN movies USING (movie_id) WHERE rank <= 5
 """
 
-# Five films per user closest by cosine to the user's genre profile, rated ones included.
-CONTENT_RECS_SQL = f"""
+# Cosine of every rating user's genre profile with every film's genre vector.
+CONTENT_SCORES_SQL = f"""
 WITH r AS ({CLEAN_RATINGS_SQL}), v AS ({ITEM_TFIDF_SQL}), p AS ({USER_PROFILES_SQL}),
 pn AS (SELECT user_id, sqrt(sum(weight * weight)) AS n FROM p GROUP BY user_id),
 vn AS (SELECT movie_id, sqrt(sum(weight * weight)) AS n FROM v GROUP BY movie_id),
 d AS (SELECT p.user_id, v.movie_id, sum(p.weight * v.weight) AS dot FROM p JOIN v USING (term) GROUP BY ALL),
-u AS (SELECT DISTINCT user_id FROM r),
-s AS (SELECT u.user_id, m.movie_id, m.title,
-             CASE WHEN pn.n > 0 AND vn.n > 0 THEN coalesce(d.dot, 0) / (pn.n * vn.n) ELSE 0.0 END AS score
-      FROM u CROSS JOIN movies m LEFT JOIN pn ON pn.user_id = u.user_id LEFT JOIN vn ON vn.movie_id = m.movie_id
-      LEFT JOIN d ON d.user_id = u.user_id AND d.movie_id = m.movie_id)
+u AS (SELECT DISTINCT user_id FROM r)
+SELECT u.user_id, m.movie_id, m.title,
+       CASE WHEN pn.n > 0 AND vn.n > 0 THEN coalesce(d.dot, 0) / (pn.n * vn.n) ELSE 0.0 END AS score
+FROM u CROSS JOIN movies m LEFT JOIN pn ON pn.user_id = u.user_id LEFT JOIN vn ON vn.movie_id = m.movie_id
+LEFT JOIN d ON d.user_id = u.user_id AND d.movie_id = m.movie_id
+"""
+
+# Five films per user closest by cosine to the user's genre profile, rated ones included.
+CONTENT_RECS_SQL = f"""
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, score FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank FROM s)
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank
+  FROM ({CONTENT_SCORES_SQL}))
+WHERE rank <= 5
+"""
+
+# Content recommendations with the film's tags and the tags shared with films rated 4 or more.
+EXPLANATION_TAGS_SQL = f"""
+WITH rec AS ({CONTENT_RECS_SQL}), r AS ({CLEAN_RATINGS_SQL}),
+t AS (SELECT movie_id, list_sort(list_distinct(list_filter(list_transform(string_split(genres, '|'),
+             lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')), lambda p: p <> ''))) AS tags FROM movies),
+liked AS (SELECT r.user_id, list(DISTINCT tag) AS liked FROM r JOIN (SELECT movie_id, unnest(tags) AS tag FROM t) x
+          USING (movie_id) WHERE r.rating >= 4.0 GROUP BY r.user_id)
+SELECT rec.user_id, rec.rank, rec.movie_id, coalesce(t.tags, []) AS tags,
+       list_sort(list_filter(coalesce(t.tags, []), lambda x: list_contains(coalesce(liked.liked, []), x))) AS shared_tags
+FROM rec LEFT JOIN t USING (movie_id) LEFT JOIN liked USING (user_id)
+"""
+
+# Blend of content cosine and item-based score over each user's unrated films, alpha 0.5.
+HYBRID_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}), nb AS ({ITEM_NEIGHBORS_SQL}), c AS ({CONTENT_SCORES_SQL}),
+cf AS (SELECT o.user_id, nb.movie_id, sum(nb.sim * o.rating) / sum(nb.sim) AS cf
+       FROM r o JOIN nb ON o.movie_id = nb.neighbor_id GROUP BY ALL),
+h AS (SELECT c.user_id, c.movie_id, c.score AS content, coalesce(cf.cf, 0.0) AS cf,
+             0.5 * c.score + 0.5 * coalesce(cf.cf, 0.0) AS hybrid
+      FROM c LEFT JOIN cf USING (user_id, movie_id)
+      WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = c.user_id AND r.movie_id = c.movie_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, content, cf, hybrid FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(hybrid, 9) DESC, movie_id) AS rank FROM h)
 WHERE rank <= 5
 """
 
+# The neighbours behind each user-based recommendation and their shares.
+EXPLAIN_BY_NEIGHBORS_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}), nb AS ({USER_NEIGHBORS_SQL}), rec AS ({USER_CF_RECS_SQL}),
+x AS (SELECT rec.user_id, rec.movie_id, nb.neighbor_id, nb.sim, o.rating
+      FROM rec JOIN nb USING (user_id) JOIN r o ON o.user_id = nb.neighbor_id AND o.movie_id = rec.movie_id)
+SELECT user_id, movie_id, neighbor_id, sim, rating,
+       sim * rating / sum(sim * rating) OVER (PARTITION BY user_id, movie_id) AS share FROM x
+"""
+
 # Genre tags as a 0/1 vector over the sorted tag vocabulary.
 MULTI_HOT_SQL = """
 WITH t AS (SELECT movie_id, list_distinct(list_filter(string_split(genres, '|'), lambda p: p <> '')) AS tags FROM movies),

@@ -152,3 +152,13 @@ def test_explanations_share_liked_tags(spark):
     got = {x.movie_id: x for x in R.explain_content(recs, ratings, movies).collect()}
     assert got[2].tags == ["Comedy", "War"] and got[2].shared_tags == ["War"]
     assert got[3].shared_tags == [] and "Horror" in got[3].explanation
+
+
+def test_explanation_tags_match_sql(spark, sf001):
+    got = rec_jobs.recommendation_explanation_job(spark, sf001)
+    assert_same(got.drop("explanation"), rec_jobs.EXPLANATION_TAGS_SQL, sf001)
+    assert got.where(F.col("explanation").isNull() | (F.col("explanation") == "")).count() == 0
+
+
+def test_hybrid_matches_sql(spark, sf001):
+    assert_same(rec_jobs.hybrid_recommendation_job(spark, sf001), rec_jobs.HYBRID_SQL, sf001)
