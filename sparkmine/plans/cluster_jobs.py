@@ -16,6 +16,110 @@ from sparkmine.sources.tables import read_table
 DEFAULT_SEED = 42
 POINT_WIDTH = 58
 
+# Usable point rows: 58 values, none NULL, NaN or infinite.
+CLEAN_POINTS_SQL = f"""
+SELECT point_id, features FROM points
+WHERE features IS NOT NULL AND len(features) = {POINT_WIDTH}
+  AND NOT list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+"""
+
+
+def _dist_sql(a: str, b: str) -> str:
+    """Squared distance of two lists, summed left to right."""
+    return (f"list_reduce(list_transform(generate_series(1, len({a})), "
+            f"lambda j: ({a}[j] - {b}[j]) * ({a}[j] - {b}[j])), lambda acc, x: acc + x)")
+
+
+def _uniform_sql(seed: int, *parts: str) -> str:
+    """The seeded draw of ``hashing.uniform``: MD5 of ``seed|part|...``, first 8 hex digits, in (0, 1)."""
+    key = " || '|' || ".join([f"'{seed}'"] + [f"CAST({p} AS VARCHAR)" for p in parts])
+    return f"(((('0x' || substr(md5({key}), 1, 8))::UBIGINT) + 0.5) / 4294967296.0)"
+
+
+def seeding_sql(prefix: str, src: str, k: int, mode: str, first_order: str, seed: int = DEFAULT_SEED) -> list[str]:
+    """CTEs ``{prefix}c1 .. {prefix}ck`` and ``{prefix}centers`` of one seeding over the CTE ``src``.
+
+    ``mode`` is ``far`` (farthest-first) or ``race`` (k-means++ by the
+    exponential race); ``first_order`` orders ``src`` to pick the first center.
+    """
+    parts = [f"{prefix}c1 AS MATERIALIZED (SELECT 1 AS center_no, point_id, features, NULL::DOUBLE AS chosen_dist "
+             f"FROM {src} ORDER BY {first_order} LIMIT 1)",
+             f"{prefix}d1 AS MATERIALIZED (SELECT p.point_id, p.features, "
+             f"{_dist_sql('p.features', 'c.features')} AS d FROM {src} p, {prefix}c1 c)"]
+    for i in range(2, k + 1):
+        if mode == "far":
+            order = "round(d, 9) DESC, point_id"
+        else:
+            order = f"-ln({_uniform_sql(seed, str(i - 1), 'point_id')}) / d, point_id"
+        parts.append(f"{prefix}c{i} AS MATERIALIZED (SELECT {i} AS center_no, point_id, features, d AS chosen_dist "
+                     f"FROM {prefix}d{i - 1} WHERE d > 0 ORDER BY {order} LIMIT 1)")
+        parts.append(f"{prefix}d{i} AS MATERIALIZED (SELECT p.point_id, p.features, "
+                     f"least(p.d, {_dist_sql('p.features', 'c.features')}) AS d "
+                     f"FROM {prefix}d{i - 1} p, {prefix}c{i} c)")
+    union = " UNION ALL ".join(f"SELECT center_no, point_id, features, chosen_dist FROM {prefix}c{i}"
+                               for i in range(1, k + 1))
+    parts.append(f"{prefix}centers AS ({union})")
+    return parts
+
+
+def _nearest_sql(centers: str) -> str:
+    d = _dist_sql("p.features", "c.features")
+    return f"""(SELECT point_id, center_id, dist FROM (
+  SELECT p.point_id, c.point_id AS center_id, {d} AS dist,
+         row_number() OVER (PARTITION BY p.point_id ORDER BY round({d}, 9), c.point_id) AS rn
+  FROM pts p, {centers} c) WHERE rn = 1)"""
+
+
+def kcenter_sql(k: int = 10) -> str:
+    """Farthest-first traversal from the lowest point id, as a chain of CTEs, one per round."""
+    parts = [f"pts AS MATERIALIZED ({CLEAN_POINTS_SQL})"] + seeding_sql("", "pts", k, "far", "point_id")
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+def kmeanspp_sql(k: int = 10, seed: int = DEFAULT_SEED) -> str:
+    """Seeded k-means++ seeding over all points, as a chain of CTEs."""
+    first = f"{_uniform_sql(seed, '0', 'point_id')}, point_id"
+    parts = [f"pts AS MATERIALIZED ({CLEAN_POINTS_SQL})"] + seeding_sql("", "pts", k, "race", first, seed)
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+def comparison_sql(k: int = 10, coreset_size: int = 20, seed: int = DEFAULT_SEED) -> str:
+    """k-means++ on a farthest-first coreset against k-means++ on all points, with objectives."""
+    first_pp = f"{_uniform_sql(seed, '0', 'point_id')}, point_id"
+    parts = ([f"pts AS MATERIALIZED ({CLEAN_POINTS_SQL})"]
+             + seeding_sql("k_", "pts", coreset_size, "far", f"{_uniform_sql(seed, 'point_id')}, point_id")
+             + ["core AS MATERIALIZED (SELECT point_id, features FROM k_centers)"]
+             + seeding_sql("a_", "core", k, "race", first_pp, seed)
+             + seeding_sql("b_", "pts", k, "race", first_pp, seed))
+    return "WITH " + ",\n".join(parts) + f"""
+SELECT 'coreset' AS method, center_no, point_id,
+       (SELECT avg(dist) FROM {_nearest_sql('a_centers')}) AS objective FROM a_centers
+UNION ALL
+SELECT 'kmeanspp', center_no, point_id, (SELECT avg(dist) FROM {_nearest_sql('b_centers')}) FROM b_centers
+"""
+
+
+# The ten farthest-first centers.
+KCENTER_SQL = kcenter_sql(10) + "SELECT center_no, point_id, chosen_dist FROM centers"
+
+# Every point's nearest farthest-first center, ties to the lower center id.
+NEAREST_CENTER_SQL = kcenter_sql(10) + "SELECT * FROM " + _nearest_sql("centers")
+
+# Seeded k-means++ centers.
+KMEANSPP_SQL = kmeanspp_sql(10) + "SELECT center_no, point_id, chosen_dist FROM centers"
+
+# Every point's nearest k-means++ center.
+CLUSTER_ASSIGNMENT_SQL = kmeanspp_sql(10) + "SELECT * FROM " + _nearest_sql("centers")
+
+# Coreset against all-points k-means++ seeding.
+COMPARISON_SQL = comparison_sql()
+
+# Mean squared distance to the nearest farthest-first center.
+KMEANS_OBJECTIVE_SQL = f"""
+WITH a AS ({NEAREST_CENTER_SQL})
+SELECT CAST(count(DISTINCT center_id) AS INTEGER) AS k, count(*) AS n, avg(dist) AS objective FROM a
+"""
+
 
 def clean_points(spark: SparkSession, base_dir: str, width: int = POINT_WIDTH) -> DataFrame:
     """The usable point rows, cached because the seeding jobs scan them once per round."""

@@ -105,3 +105,10 @@ def test_comparison_job_objective_matches_centers(spark, sf001):
         assert len(ids) == 3
         want = C.objective(pts, C.center_vectors(pts, ids)).collect()[0].objective
         assert all(math.isclose(r.objective, want, rel_tol=1e-12) for r in res if r.method == method)
+
+
+def test_seedings_match_sql(spark, sf001):
+    from tests.oracle import assert_same
+    assert_same(cluster_jobs.kcenter(spark, sf001), cluster_jobs.KCENTER_SQL, sf001)
+    assert_same(cluster_jobs.kmeanspp(spark, sf001), cluster_jobs.KMEANSPP_SQL, sf001)
+    assert_same(cluster_jobs.clustering_comparison_job(spark, sf001), cluster_jobs.COMPARISON_SQL, sf001)
