@@ -31,6 +31,12 @@ def uniform(seed: int | str, *parts: Column | str) -> Column:
     return (md5_u32(seeded_key(seed, *parts)) + F.lit(0.5)) / F.lit(2.0 ** 32)
 
 
+def uniform_sql(seed: int | str, *parts: str) -> str:
+    """The same draw as ``uniform`` in DuckDB SQL; ``parts`` are SQL expressions."""
+    key = " || '|' || ".join([f"'{seed}'"] + [f"CAST({p} AS VARCHAR)" for p in parts])
+    return f"(((('0x' || substr(md5({key}), 1, 8))::UBIGINT) + 0.5) / 4294967296.0)"
+
+
 def py_u64(*parts) -> int:
     """Driver-side 60-bit hash of ``parts`` joined by ``|``, for coefficients."""
     key = "|".join(str(p) for p in parts)

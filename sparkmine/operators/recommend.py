@@ -142,12 +142,12 @@ def explain_content(recs: DataFrame, ratings: DataFrame, movies: DataFrame,
     return j.select("user_id", "rank", "movie_id", "tags", "shared_tags", sentence.alias("explanation"))
 
 
-def user_neighbors(ratings: DataFrame, k: int = 10, block_size: int = 256) -> DataFrame:
+def user_neighbors(ratings: DataFrame, k: int = 10, block_size: int | None = None) -> DataFrame:
     """``(user_id, rank, neighbor_id, sim)`` by cosine of raw rating rows."""
     return cosine_neighbors(ratings, "user_id", "movie_id", "rating", k, block_size)
 
 
-def item_neighbors(ratings: DataFrame, k: int = 10, block_size: int = 256) -> DataFrame:
+def item_neighbors(ratings: DataFrame, k: int = 10, block_size: int | None = None) -> DataFrame:
     """``(movie_id, rank, neighbor_id, sim)`` by cosine of rating columns."""
     return cosine_neighbors(ratings, "movie_id", "user_id", "rating", k, block_size)
 

@@ -75,20 +75,36 @@ def _block_products(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray
     return lid, rid, prod
 
 
+# Bounds of the ids per block: a task holds a block_size^2 similarity matrix.
+MIN_BLOCK, MAX_BLOCK = 256, 2048
+
+
+def block_size_for(n_ids: int, parallelism: int) -> int:
+    """Ids per block so that the ``nb (nb + 1) / 2`` block pairs keep every core busy.
+
+    ``nb`` is about ``sqrt(4 * parallelism)``; the size is clamped to
+    ``[MIN_BLOCK, MAX_BLOCK]`` so a task's matrices stay small.  Each row is
+    shipped to ``nb`` block pairs, so larger blocks ship less.
+    """
+    target = max(1, int(math.sqrt(4 * max(1, parallelism))))
+    return int(min(MAX_BLOCK, max(MIN_BLOCK, math.ceil(n_ids / target))))
+
+
 def cosine_neighbors(entries: DataFrame, id_col: str, key_col: str, value_col: str,
-                     k: int = 10, block_size: int = 256, neighbor_col: str = "neighbor_id"
+                     k: int = 10, block_size: int | None = None, neighbor_col: str = "neighbor_id"
                      ) -> DataFrame:
     """``(id, rank, neighbor, sim)``: the ``k`` other ids of highest cosine ``> 0``.
 
     Cosine uses each id's norm over all of its keys, with no centering; one
     value per ``(id, key)`` is expected.  Ties (rounded to 9 places) go to the
-    lower neighbour id.
+    lower neighbour id.  ``block_size`` defaults to ``block_size_for``.
     """
     base = entries.select(F.col(id_col).alias("id"), F.col(key_col).alias("key"),
                           F.col(value_col).cast("double").alias("value"))
     norms = base.groupBy("id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     n_ids = norms.count()
-    nb = max(1, math.ceil(n_ids / block_size))
+    size = block_size or block_size_for(n_ids, entries.sparkSession.sparkContext.defaultParallelism)
+    nb = max(1, math.ceil(n_ids / size))
     rows = (base.join(norms, "id")
             .withColumn("_blk", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))

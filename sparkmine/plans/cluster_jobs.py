@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.functions.hashing import uniform
+from sparkmine.functions.hashing import uniform, uniform_sql
 from sparkmine.operators import clustering as C
 from sparkmine.operators.util import spread
 from sparkmine.session import scratch_path
@@ -30,12 +30,6 @@ def _dist_sql(a: str, b: str) -> str:
             f"lambda j: ({a}[j] - {b}[j]) * ({a}[j] - {b}[j])), lambda acc, x: acc + x)")
 
 
-def _uniform_sql(seed: int, *parts: str) -> str:
-    """The seeded draw of ``hashing.uniform``: MD5 of ``seed|part|...``, first 8 hex digits, in (0, 1)."""
-    key = " || '|' || ".join([f"'{seed}'"] + [f"CAST({p} AS VARCHAR)" for p in parts])
-    return f"(((('0x' || substr(md5({key}), 1, 8))::UBIGINT) + 0.5) / 4294967296.0)"
-
-
 def seeding_sql(prefix: str, src: str, k: int, mode: str, first_order: str, seed: int = DEFAULT_SEED) -> list[str]:
     """CTEs ``{prefix}c1 .. {prefix}ck`` and ``{prefix}centers`` of one seeding over the CTE ``src``.
 
@@ -50,7 +44,7 @@ def seeding_sql(prefix: str, src: str, k: int, mode: str, first_order: str, seed
         if mode == "far":
             order = "round(d, 9) DESC, point_id"
         else:
-            order = f"-ln({_uniform_sql(seed, str(i - 1), 'point_id')}) / d, point_id"
+            order = f"-ln({uniform_sql(seed, str(i - 1), 'point_id')}) / d, point_id"
         parts.append(f"{prefix}c{i} AS MATERIALIZED (SELECT {i} AS center_no, point_id, features, d AS chosen_dist "
                      f"FROM {prefix}d{i - 1} WHERE d > 0 ORDER BY {order} LIMIT 1)")
         parts.append(f"{prefix}d{i} AS MATERIALIZED (SELECT p.point_id, p.features, "
@@ -78,16 +72,16 @@ def kcenter_sql(k: int = 10) -> str:
 
 def kmeanspp_sql(k: int = 10, seed: int = DEFAULT_SEED) -> str:
     """Seeded k-means++ seeding over all points, as a chain of CTEs."""
-    first = f"{_uniform_sql(seed, '0', 'point_id')}, point_id"
+    first = f"{uniform_sql(seed, '0', 'point_id')}, point_id"
     parts = [f"pts AS MATERIALIZED ({CLEAN_POINTS_SQL})"] + seeding_sql("", "pts", k, "race", first, seed)
     return "WITH " + ",\n".join(parts) + "\n"
 
 
 def comparison_sql(k: int = 10, coreset_size: int = 20, seed: int = DEFAULT_SEED) -> str:
     """k-means++ on a farthest-first coreset against k-means++ on all points, with objectives."""
-    first_pp = f"{_uniform_sql(seed, '0', 'point_id')}, point_id"
+    first_pp = f"{uniform_sql(seed, '0', 'point_id')}, point_id"
     parts = ([f"pts AS MATERIALIZED ({CLEAN_POINTS_SQL})"]
-             + seeding_sql("k_", "pts", coreset_size, "far", f"{_uniform_sql(seed, 'point_id')}, point_id")
+             + seeding_sql("k_", "pts", coreset_size, "far", f"{uniform_sql(seed, 'point_id')}, point_id")
              + ["core AS MATERIALIZED (SELECT point_id, features FROM k_centers)"]
              + seeding_sql("a_", "core", k, "race", first_pp, seed)
              + seeding_sql("b_", "pts", k, "race", first_pp, seed))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import factorization as MF
 from sparkmine.operators import ingest as I
+from sparkmine.functions.hashing import uniform_sql
 from sparkmine.functions.stopwords import SPARK_ENGLISH_STOP_WORDS, sql_list
 from sparkmine.operators import recommend as R
 from sparkmine.session import scratch_path
@@ -221,6 +222,30 @@ SELECT movie_id, list_transform((SELECT v FROM voc), lambda x: CAST(list_contain
 FROM t
 """
 
+# One film per serve request: the best-rewarded film, or with probability 0.1 a uniform arm.
+BANDIT_SQL = f"""
+WITH rw AS (SELECT movie_id, avg(rating) AS reward FROM ({CLEAN_RATINGS_SQL}) GROUP BY movie_id),
+best AS (SELECT movie_id FROM rw ORDER BY reward DESC, movie_id LIMIT 1),
+arms AS (SELECT movie_id AS arm_id, row_number() OVER (ORDER BY movie_id) - 1 AS arm_no
+         FROM (SELECT DISTINCT movie_id FROM movies)),
+n AS (SELECT count(*)::DOUBLE AS n FROM arms),
+q AS (SELECT request_id, user_id, {uniform_sql(DEFAULT_SEED, "'explore'", 'request_id')} < 0.1 AS explored,
+             CAST(floor({uniform_sql(DEFAULT_SEED, "'arm'", 'request_id')} * (SELECT n FROM n)) AS BIGINT) AS arm_no
+      FROM serve_requests)
+SELECT request_id, user_id, CASE WHEN explored THEN arm_id ELSE (SELECT movie_id FROM best) END AS movie_id, explored
+FROM q LEFT JOIN arms USING (arm_no)
+"""
+
+# Ratings of the ten most-rated films for every rating user, 0 where unrated.
+RATING_MATRIX_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}),
+f AS (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS pos FROM r GROUP BY movie_id
+      QUALIFY pos <= 10),
+u AS (SELECT DISTINCT user_id FROM r)
+SELECT u.user_id, list(coalesce(r.rating, 0.0) ORDER BY f.pos) AS ratings
+FROM u CROSS JOIN f LEFT JOIN r ON r.user_id = u.user_id AND r.movie_id = f.movie_id GROUP BY u.user_id
+"""
+
 # Mean clean rating and rater count of every rated film.
 REWARDS_SQL = f"""
 SELECT movie_id, count(*) AS n, avg(rating) AS reward FROM ({CLEAN_RATINGS_SQL}) GROUP BY movie_id
