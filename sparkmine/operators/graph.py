@@ -114,7 +114,8 @@ def pagerank(edges: DataFrame, state_dir: str, beta: float = 0.8, rounds: int =
                             F.lit(n).cast("bigint").alias("n_nodes"))
         init.write.mode("overwrite").parquet(rpath(0))
         start = 0
-    prev = spark.read.parquet(rpath(start))
+    schema = f"node {e.schema['src'].dataType.simpleString()}, dangling boolean, rank double, n_nodes bigint"
+    prev = spark.read.schema(schema).parquet(rpath(start))
     n = prev.select("n_nodes").first()[0]
     cached = []
     for i in range(start + 1, rounds + 1):
@@ -133,7 +134,7 @@ def pagerank(edges: DataFrame, state_dir: str, beta: float = 0.8, rounds: int =
                        "n_nodes"))
         if i % save_every == 0 or i == rounds:
             nxt.write.mode("overwrite").parquet(rpath(i))
-            prev = spark.read.parquet(rpath(i))
+            prev = spark.read.schema(schema).parquet(rpath(i))
             for old in cached:
                 old.unpersist()
             cached = []
@@ -143,7 +144,7 @@ def pagerank(edges: DataFrame, state_dir: str, beta: float = 0.8, rounds: int =
     for old in cached:
         old.unpersist()
     weighted.unpersist()
-    return spark.read.parquet(rpath(rounds)).select("node", "rank")
+    return spark.read.schema(schema).parquet(rpath(rounds)).select("node", "rank")
 
 
 def rank_extremes(ranks: DataFrame, k: int = 5, node: str = "node") -> DataFrame:
