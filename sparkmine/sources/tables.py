@@ -70,13 +70,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """One row per line of every plain-text file under ``path`` (column ``value``).
 
     ``file_name`` is carried from the file metadata so that reports can be
-    traced back to their source files.
+    traced back to their source files.  By default a line ends at ``\n``,
+    ``\r\n`` or ``\r``; with ``line_sep`` only at that string, so a carriage
+    return before it stays part of the line.
     """
-    return (spark.read.text(path)
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    return (reader.text(path)
             .select(F.col("_metadata.file_path").alias("file_name"), "value"))
 
 
