@@ -146,31 +146,36 @@ def attributions(rows: DataFrame, background: np.ndarray, weights: np.ndarray, s
                                     T.StructField("phi", T.DoubleType())])
 
     def branch(x, b, W, bias, v):
-        zx = x @ W + bias                       # (h,)
-        zb = b @ W + bias                       # (B, h)
-        dz = zx[None, :] - zb
-        dr = np.maximum(zx, 0)[None, :] - np.maximum(zb, 0)
-        grad = np.broadcast_to((zx > 0).astype(float), dz.shape)
-        slope = np.where(np.abs(dz) > 1e-12, dr / np.where(np.abs(dz) > 1e-12, dz, 1.0), grad)
-        # phi_j = mean_b sum_h v_h slope_bh W_jh (x_j - b_bj)
-        coef = slope * v[None, :]               # (B, h)
-        return ((x[None, :] - b) * (coef @ W.T)).mean(axis=0)
+        """Contributions of one branch for rows ``x`` (R, n) against background ``b`` (B, n)."""
+        zx = x @ W + bias                                   # (R, h)
+        zb = b @ W + bias                                   # (B, h)
+        dz = zx[:, None, :] - zb[None, :, :]                # (R, B, h)
+        dr = np.maximum(zx, 0)[:, None, :] - np.maximum(zb, 0)[None, :, :]
+        grad = np.broadcast_to((zx > 0).astype(float)[:, None, :], dz.shape)
+        close = np.abs(dz) <= 1e-12
+        slope = np.where(close, grad, dr / np.where(close, 1.0, dz))
+        coef = slope * v[None, None, :]                     # (R, B, h)
+        # phi[r, j] = mean_b sum_h coef[r, b, h] W[j, h] (x[r, j] - b[b, j])
+        proj = coef @ W.T                                   # (R, B, n)
+        return (proj * (x[:, None, :] - b[None, :, :])).mean(axis=1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w, bg = bc.value
         p = Shapes(n, h).unpack(w)
+        step = max(1, 2_000_000 // max(1, len(bg) * max(h, 2 * n)))
         for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                xu, xi = np.asarray(r["xu"], float), np.asarray(r["xi"], float)
+            for s0 in range(0, len(pdf), step):
+                part = pdf.iloc[s0:s0 + step]
+                if part.empty:
+                    continue
+                xu, xi = _stack(part["xu"]), _stack(part["xi"])
                 phi = np.concatenate([branch(xu, bg[:, :n], p["W1"], p["b1"], p["v1"]),
-                                      branch(xi, bg[:, n:], p["W2"], p["b2"], p["v2"])])
-                frame = pd.DataFrame({"feature": features, "phi": phi})
+                                      branch(xi, bg[:, n:], p["W2"], p["b2"], p["v2"])], axis=1)
+                out = pd.DataFrame({"feature": np.tile(np.array(features, dtype=object), len(part)),
+                                    "phi": phi.ravel()})
                 for c in id_cols:
-                    frame[c] = r[c]
-                out.append(frame)
-            if out:
-                yield pd.concat(out, ignore_index=True)[id_cols + ["feature", "phi"]]
+                    out[c] = np.repeat(part[c].to_numpy(), len(features))
+                yield out[id_cols + ["feature", "phi"]]
 
     return rows.mapInPandas(run, schema)
 

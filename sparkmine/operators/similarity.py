@@ -138,6 +138,22 @@ def cosine_neighbors(entries: DataFrame, id_col: str, key_col: str, value_col: s
                       F.col("nb").alias(neighbor_col), "sim")
 
 
+def _locate(lists: pd.Series, order_ids: np.ndarray, sorted_ids: np.ndarray,
+            values: pd.Series | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers, item columns and values of the ids in per-row lists that are items of the chunk."""
+    lens = np.array([0 if x is None else len(x) for x in lists], dtype=np.int64)
+    if lens.sum() == 0:
+        empty = np.array([], dtype=np.int64)
+        return empty, empty, np.array([], dtype=np.float64)
+    flat = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists if x is not None and len(x)])
+    rows = np.repeat(np.arange(len(lists)), lens)
+    vals = (np.concatenate([np.asarray(x, dtype=np.float64) for x in values if x is not None and len(x)])
+            if values is not None else np.zeros(len(flat)))
+    at = np.clip(np.searchsorted(sorted_ids, flat), 0, len(sorted_ids) - 1)
+    hit = sorted_ids[at] == flat
+    return rows[hit], order_ids[at[hit]], vals[hit]
+
+
 def _score_chunk(users: DataFrame, item_ids: np.ndarray, item_mat: np.ndarray, k: int,
                  cosine: bool, places: int, alpha: float | None, cf_scale: float) -> DataFrame:
     spark = users.sparkSession
@@ -153,7 +169,8 @@ def _score_chunk(users: DataFrame, item_ids: np.ndarray, item_mat: np.ndarray, k
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, mat = bc.value
         inorm = np.linalg.norm(mat, axis=1)
-        pos = {int(x): i for i, x in enumerate(ids)}
+        order_ids = np.argsort(ids)
+        sorted_ids = ids[order_ids]
         step = max(1, MAX_SLICE_VALUES // max(1, len(ids)))
         for pdf in batches:
             for s0 in range(0, len(pdf), step):
@@ -166,24 +183,14 @@ def _score_chunk(users: DataFrame, item_ids: np.ndarray, item_mat: np.ndarray, k
                 cf = np.zeros_like(content)
                 has_cf = np.zeros(content.shape, dtype=bool)
                 if has_extra:
-                    for r, (xi, xv) in enumerate(zip(part["extra_ids"], part["extra_vals"])):
-                        if xi is None:
-                            continue
-                        for a, b in zip(xi, xv):
-                            j = pos.get(int(a))
-                            if j is not None:
-                                cf[r, j] = b
-                                has_cf[r, j] = True
+                    r, j, v = _locate(part["extra_ids"], order_ids, sorted_ids, part["extra_vals"])
+                    cf[r, j] = v
+                    has_cf[r, j] = True
                 score = content if alpha is None else alpha * content + (1 - alpha) * cf / cf_scale
                 valid = np.ones(content.shape, dtype=bool)
                 if has_excl:
-                    for r, ex in enumerate(part["exclude"]):
-                        if ex is None:
-                            continue
-                        for a in ex:
-                            j = pos.get(int(a))
-                            if j is not None:
-                                valid[r, j] = False
+                    r, j, _ = _locate(part["exclude"], order_ids, sorted_ids)
+                    valid[r, j] = False
                 masked = np.where(valid, score, -np.inf)
                 rounded = np.round(masked, places)
                 order = np.lexsort((np.broadcast_to(ids, masked.shape), -rounded), axis=1)[:, :k]
