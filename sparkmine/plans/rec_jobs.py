@@ -14,6 +14,7 @@ from sparkmine.operators import recommend as R
 from sparkmine.session import scratch_path
 from sparkmine.sources.sinks import write_table
 from sparkmine.sources.tables import read_table
+from sparkmine.streaming.generations import GenerationTable
 
 DEFAULT_SEED = 42
 
@@ -267,45 +268,24 @@ def run_ratings_ingest(spark: SparkSession, raw: DataFrame, movies: DataFrame, t
 
     ``versions`` (every distinct good row) is rewritten as the union of the
     stored versions and the batch, ``clean`` is recomputed from it, and bad
-    rows are added to ``quarantine`` (a batch quarantined before is not added
-    twice).  Each table is written to a new generation folder and then named
-    current, so a failed run leaves the previous generation readable.
+    rows are added to ``quarantine`` (rows quarantined before are not added
+    twice).  The three tables form one new generation, marked committed only
+    after all are written, so a failed run leaves the previous one current.
     """
     good, bad = I.split_ratings(raw, movies)
-    current = _current(spark, table_dir)
+    tables = GenerationTable(spark, table_dir)
+    gens = tables.committed()
+    current = tables.gen_path(gens[-1]) if gens else None
     existing = spark.read.parquet(f"{current}/versions") if current else None
     old_bad = spark.read.parquet(f"{current}/quarantine") if current else None
-    gen = f"{table_dir}/gen-{_next_gen(spark, table_dir)}"
-    write_table(I.merge_versions(existing, good), f"{gen}/versions")
-    versions = spark.read.parquet(f"{gen}/versions")
-    write_table(I.latest_ratings(versions), f"{gen}/clean")
+    gen = gens[-1] + 1 if gens else 1
+    path = tables.gen_path(gen)
+    write_table(I.merge_versions(existing, good), f"{path}/versions")
+    write_table(I.latest_ratings(spark.read.parquet(f"{path}/versions")), f"{path}/clean")
     quarantine = bad if old_bad is None else old_bad.unionByName(bad)
-    write_table(quarantine.distinct(), f"{gen}/quarantine")
-    _set_current(spark, table_dir, gen)
-    return spark.read.parquet(f"{gen}/clean")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _current(spark: SparkSession, table_dir: str) -> str | None:
-    fs, p = _fs(spark, f"{table_dir}/_CURRENT")
-    if not fs.exists(p):
-        return None
-    return spark.read.text(f"{table_dir}/_CURRENT").first()["value"].strip()
-
-
-def _next_gen(spark: SparkSession, table_dir: str) -> int:
-    cur = _current(spark, table_dir)
-    return int(cur.rsplit("gen-", 1)[1]) + 1 if cur else 1
-
-
-def _set_current(spark: SparkSession, table_dir: str, gen: str) -> None:
-    spark.createDataFrame([(gen,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table_dir}/_CURRENT")
+    write_table(quarantine.distinct(), f"{path}/quarantine")
+    tables.mark(gen)
+    return spark.read.parquet(f"{path}/clean")
 
 
 def ratings_ingest_job(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -47,10 +47,14 @@ class GenerationTable:
         gens = self.committed()
         return self.spark.read.parquet(self.gen_path(gens[-1])) if gens else None
 
+    def mark(self, gen: int) -> None:
+        """Mark generation ``gen`` committed once everything in its folder is written."""
+        self._fs.create(self._marker(gen), True).close()
+
     def commit(self, df: DataFrame, gen: int) -> None:
         """Write ``df`` as generation ``gen`` and mark it committed."""
         df.write.mode("overwrite").parquet(self.gen_path(gen))
-        self._fs.create(self._marker(gen), True).close()
+        self.mark(gen)
 
     def upsert(self, rows: DataFrame, keys: list[str], gen: int) -> None:
         """Generation ``gen`` = the current rows whose keys are not in ``rows``, plus ``rows``."""

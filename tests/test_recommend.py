@@ -162,3 +162,17 @@ def test_explanation_tags_match_sql(spark, sf001):
 
 def test_hybrid_matches_sql(spark, sf001):
     assert_same(rec_jobs.hybrid_recommendation_job(spark, sf001), rec_jobs.HYBRID_SQL, sf001)
+
+
+def test_ingest_rerun_and_batches(spark, data_dir, tmp_out):
+    base = os.path.join(data_dir, "odd")
+    raw = rec_jobs.read_table(spark, base, "ratings")
+    movies = rec_jobs.read_table(spark, base, "movies")
+    a, b = raw.randomSplit([0.6, 0.4], seed=5)
+    one = rec_jobs.run_ratings_ingest(spark, raw, movies, f"{tmp_out}/one")
+    again = rec_jobs.run_ratings_ingest(spark, raw, movies, f"{tmp_out}/one")
+    rec_jobs.run_ratings_ingest(spark, b, movies, f"{tmp_out}/two")
+    two = rec_jobs.run_ratings_ingest(spark, a, movies, f"{tmp_out}/two")
+    want = sorted(map(tuple, one.collect()))
+    assert sorted(map(tuple, again.collect())) == want
+    assert sorted(map(tuple, two.collect())) == want
