@@ -67,6 +67,22 @@ SELECT x.user_id AS user_a, y.user_id AS user_b, count(*)::INTEGER AS bands
 FROM b x JOIN b y ON x.j = y.j AND x.key = y.key AND x.user_id < y.user_id GROUP BY ALL
 """
 
+# Banding candidates (40 bands of 5 rows over 200 signatures) verified at exact Jaccard 0.6.
+SIMILAR_USERS_LSH_SQL = f"""
+WITH g AS ({_set_minhash_sql(200, DEFAULT_SEED)}),
+b AS (SELECT user_id, j, signature[j * 5 + 1 : j * 5 + 5] AS key FROM g, range(0, 40) r(j)),
+c AS (SELECT DISTINCT x.user_id AS user_a, y.user_id AS user_b
+      FROM b x JOIN b y ON x.j = y.j AND x.key = y.key AND x.user_id < y.user_id),
+s AS (SELECT DISTINCT user_id, movie_id FROM ratings),
+n AS (SELECT user_id, count(*) AS n FROM s GROUP BY user_id),
+k AS (SELECT c.user_a, c.user_b, count(*) AS common FROM c
+      JOIN s sa ON sa.user_id = c.user_a JOIN s sb ON sb.user_id = c.user_b AND sb.movie_id = sa.movie_id
+      GROUP BY ALL)
+SELECT user_a, user_b, common / (na.n + nb.n - common) AS jaccard
+FROM k JOIN n na ON na.user_id = user_a JOIN n nb ON nb.user_id = user_b
+WHERE common * 5 >= (na.n + nb.n - common) * 3
+"""
+
 # Expected LSH recall of the Jaccard 0.5 pairs for b = 20, r = 8.
 LSH_CAPTURE_SQL = f"""
 WITH p AS ({JACCARD_JOIN_SQL})
