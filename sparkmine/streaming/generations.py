@@ -5,7 +5,9 @@ then creates an empty marker file ``_committed-<n>``.  Readers take the
 highest committed generation, so a batch that fails half-way is invisible.
 A replayed batch whose marker already exists is skipped: together with the
 stream checkpoint this gives exactly-once effect across stops and restarts.
-Older generations are kept; removing them is left to table maintenance.
+A table object removes generations that it wrote itself once ``keep`` newer
+ones are committed; generations left by earlier runs are never touched and
+are left to table maintenance.
 """
 
 from __future__ import annotations
@@ -16,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 class GenerationTable:
     """A Parquet table under ``root`` whose current version is the highest committed generation."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = max(1, keep)
+        self._written: list[int] = []
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,8 +52,20 @@ class GenerationTable:
         return self.spark.read.parquet(self.gen_path(gens[-1])) if gens else None
 
     def mark(self, gen: int) -> None:
-        """Mark generation ``gen`` committed once everything in its folder is written."""
+        """Mark generation ``gen`` committed once everything in its folder is written.
+
+        Generations written earlier by this object beyond the newest ``keep``
+        are then removed, marker first, so no reader picks a half-removed one.
+        """
         self._fs.create(self._marker(gen), True).close()
+        if gen not in self._written:
+            self._written.append(gen)
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            if old == max(self.committed()):
+                continue
+            self._fs.delete(self._marker(old), False)
+            self._fs.delete(self._path(self.gen_path(old)), True)
 
     def commit(self, df: DataFrame, gen: int) -> None:
         """Write ``df`` as generation ``gen`` and mark it committed."""

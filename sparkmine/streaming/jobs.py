@@ -49,7 +49,8 @@ def start_word_counts(lines: DataFrame, table_root: str, checkpoint: str, trigge
 
 
 def ratings_batch(spark: SparkSession, batch: DataFrame, batch_id: int, movies: DataFrame,
-                  root: str, with_rewards: bool = False) -> None:
+                  root: str, with_rewards: bool = False,
+                  tables: tuple[GenerationTable, GenerationTable] | None = None) -> None:
     """Validate one batch of raw ratings and merge it into the tables under ``root``.
 
     * ``versions/batch-<id>``: the batch's distinct good rows (rewritten on replay);
@@ -59,10 +60,9 @@ def ratings_batch(spark: SparkSession, batch: DataFrame, batch_id: int, movies:
     * ``rewards`` (optional): mean clean rating and rater count of every
       film the batch touched.
     """
-    clean = GenerationTable(spark, f"{root}/clean")
+    clean, rewards = tables or (GenerationTable(spark, f"{root}/clean"), GenerationTable(spark, f"{root}/rewards"))
     gen = batch_id + 1
-    if clean.is_committed(gen) and (not with_rewards
-                                    or GenerationTable(spark, f"{root}/rewards").is_committed(gen)):
+    if clean.is_committed(gen) and (not with_rewards or rewards.is_committed(gen)):
         return
     good, bad = I.split_ratings(batch, movies)
     good.distinct().write.mode("overwrite").parquet(f"{root}/versions/batch-{batch_id:010d}")
@@ -75,7 +75,6 @@ def ratings_batch(spark: SparkSession, batch: DataFrame, batch_id: int, movies:
     if not clean.is_committed(gen):
         clean.upsert(winners, ["user_id", "movie_id"], gen)
     if with_rewards:
-        rewards = GenerationTable(spark, f"{root}/rewards")
         films = touched.select("movie_id").distinct()
         current = clean.read()
         agg = (current.join(films, "movie_id", "left_semi").groupBy("movie_id")
@@ -87,9 +86,10 @@ def start_ratings_upsert(ratings: DataFrame, movies: DataFrame, root: str, check
                          with_rewards: bool = False, trigger: dict | None = None):
     """Start merging a stream of raw ratings into the clean table (and rewards); returns the query."""
     spark = ratings.sparkSession
+    tables = (GenerationTable(spark, f"{root}/clean"), GenerationTable(spark, f"{root}/rewards"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ratings_batch(spark, batch, batch_id, movies, root, with_rewards)
+        ratings_batch(spark, batch, batch_id, movies, root, with_rewards, tables)
 
     return (ratings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -71,3 +71,6 @@ def test_streaming_word_count_restart_equals_batch(spark, data_dir):
     got = stream_jobs.run_streaming_word_count(spark, landing, state, max_files_per_trigger=1)
     want = text_jobs.word_count_job(spark, base)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # each run keeps at most the two newest generations it wrote itself
+    gens = [n for n in os.listdir(f"{state}/counts") if n.startswith("gen-")]
+    assert 1 <= len(gens) <= 4
