@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.session import checkpoint_root, saved
+
 
 def influence_edges(author_years: DataFrame, window: int = 5) -> DataFrame:
     """Distinct ``(influencer, influenced)`` pairs of different authors with works
@@ -160,27 +162,30 @@ def rank_extremes(ranks: DataFrame, k: int = 5, node: str = "node") -> DataFrame
     return both.select("side", F.row_number().over(w).cast("int").alias("position"), node, "rank")
 
 
-def connected_components(pairs: DataFrame, a: str = "a", b: str = "b",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(node, group_id)``: the lowest node id connected to each node through ``pairs``.
 
-    Minimum-label propagation: each round every node takes the lowest label
-    among itself and its neighbours, until no label changes.  Rounds are cut
-    from the lineage with ``checkpoint()`` in the session's checkpoint folder.
+    Each round every node moves to the neighbour (or itself) of the lowest
+    random priority, and links are rewritten between the nodes moved to.  Fresh
+    priorities per round shrink chains and stars alike by a constant share, so
+    the rounds grow with the logarithm of the longest path.  They end when no
+    link is left.  Pairs with a null end connect nothing.
     """
-    from sparkmine.session import checkpoint_root
-    checkpoint_root(pairs.sparkSession)
-    e = pairs.select(F.col(a).alias("u"), F.col(b).alias("v"))
-    edges = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().persist()
-    labels = edges.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        nb = (edges.join(labels.select(F.col("node").alias("u"), "label"), "u")
-              .groupBy(F.col("v").alias("node")).agg(F.min("label").alias("nl")))
-        new = (labels.join(nb, "node", "left")
-               .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("changed"))).checkpoint()
-        labels = new.select("node", "label")
-        if new.where("changed").limit(1).count() == 0:
-            break
-    edges.unpersist()
-    return labels.select("node", F.col("label").alias("group_id"))
+    links = saved(pairs.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u <> v").distinct(), "links")
+    groups = saved(pairs.select(F.explode(F.array(a, b)).alias("node")).dropna().distinct()
+                   .withColumn("group", F.col("node")), "groups")
+    turn = 0
+    while not links.isEmpty():
+        turn += 1
+        both = links.union(links.select("v", "u"))
+        priority = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("p"), F.col(c).alias("to"))
+        moves = saved(both.groupBy("u").agg(F.min(priority("v")).alias("m"))
+                      .select("u", F.least("m", priority("u"))["to"].alias("to")), "moves")
+        groups = saved(groups.join(moves.withColumnRenamed("u", "group"), "group", "left")
+                       .select("node", F.coalesce("to", "group").alias("group")), "groups")
+        links = saved(links.join(moves.withColumnRenamed("to", "nu"), "u")
+                      .join(moves.select(F.col("u").alias("v"), F.col("to").alias("nv")), "v")
+                      .select(F.least("nu", "nv").alias("u"), F.greatest("nu", "nv").alias("v"))
+                      .where("u <> v").distinct(), "links")
+    lowest = groups.groupBy("group").agg(F.min("node").alias("group_id"))
+    return groups.join(lowest, "group").select("node", "group_id")
