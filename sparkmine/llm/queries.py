@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkmine.llm.language import identify_languages
+from sparkmine.llm.licenses import license_notices
 from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.shingle_join import shingle_groups
+from sparkmine.llm.token_files import read_token_index, write_token_files
+from sparkmine.session import scratch_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -20,3 +25,27 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles reach a Jaccard similarity of 0.8."""
     return shingle_groups(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of all documents and read back where each stands, with a checksum."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(_table(spark, base_dir, "documents"), path)
+    return read_token_index(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices, identifier tags and their labels in every document."""
+    return license_notices(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def _fold(parts: int) -> Column:
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
+
+
+def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(docs.withColumn("key", F.struct("doc_id", (_fold(4) == 2).alias("held_out"))),
+                               _fold(4) != 2, id_col="key")
+    return found.select("id.doc_id", "id.held_out", "lang_pred", "score")

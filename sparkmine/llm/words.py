@@ -7,6 +7,7 @@ count as a-z.  Null and empty texts have no words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +55,29 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.
         row = stop
 
 
+class Words(NamedTuple):
+    """All words of some texts in order."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray  # the words of text i are bounds[i]:bounds[i + 1]
+    starts: np.ndarray  # first byte of each word in data
+    data: np.ndarray
+
+    def lengths(self) -> np.ndarray:
+        return np.add.reduceat((_VALUES[self.data] != 0).astype(np.int64), self.starts) if len(self.starts) else self.starts
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for row ``i`` its words' range ``bounds[i]:bounds[i + 1]``."""
+    """``hashes`` and ``bounds`` of the words of ``texts``."""
+    return words_of(texts)[:2]
+
+
+def words_of(texts: pa.Array) -> Words:
+    """The words of ``texts``, which holds no nulls."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     if offsets[-1] == offsets[0]:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.empty(0, np.int64)
+        return Words(none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none.astype(np.uint8))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets.astype(np.int64) - offsets[0]
     values = _VALUES[data]
@@ -70,12 +89,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(begins)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.empty(0, np.uint64), bounds
+        return Words(np.empty(0, np.uint64), bounds, starts, data)
     fits = len(data) <= SLICE_BYTES
     up = _UP[:len(data)] if fits else _powers(int(_STEP), len(data))
     down = _DOWN if fits else _powers(_INVERSE, len(data))
     # Each byte counts by its place in the slice; the second factor turns that into the place in its word.
-    return mix(np.add.reduceat(values * up, starts) * down[starts]), bounds
+    return Words(mix(np.add.reduceat(values * up, starts) * down[starts]), bounds, starts, data)
 
 
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
