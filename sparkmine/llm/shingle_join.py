@@ -125,9 +125,9 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     table = (rows.select("text").mapInArrow(_count_buckets(words), "bucket long, n long")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(BUCKETS, np.int64)
-    counts[table["bucket"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+    counts[table["bucket"].to_numpy()] = table["n"].to_numpy()
     levels = np.sort(counts)
     pivots = np.unique(levels[np.searchsorted(np.cumsum(levels), levels.sum() * np.arange(1, fragments) / fragments)])
     counts = spark.sparkContext.broadcast(counts)
@@ -144,7 +144,7 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     bit = F.pmod(F.xxhash64("id"), F.lit(1 << 23)).cast("long").alias("bit")
     wanted = np.zeros(1 << 23, bool)
     near = nodes.join(shared.select("node").distinct(), "node").select("node", "print", "id")
-    wanted[near.select(bit).distinct().toPandas()["bit"].to_numpy(np.int64)] = True
+    wanted[near.select(bit).distinct().toArrow()["bit"].to_numpy()] = True
     cut = saved(rows.select(bit, "text")
                 .mapInArrow(_fragments(words, counts, pivots, spark.sparkContext.broadcast(wanted)),
                             "print binary, fragment int, tokens array<long>")
