@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkmine.llm.language import identify_languages
 from sparkmine.llm.licenses import license_notices
 from sparkmine.llm.mixing import mix_sources
+from sparkmine.llm.repeated_passages import repeated_passages
 from sparkmine.llm.shingle_join import shingle_groups
 from sparkmine.llm.token_files import read_token_index, write_token_files
 from sparkmine.session import scratch_path
@@ -49,3 +50,8 @@ def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     found = identify_languages(docs.withColumn("key", F.struct("doc_id", (_fold(4) == 2).alias("held_out"))),
                                _fold(4) != 2, id_col="key")
     return found.select("id.doc_id", "id.held_out", "lang_pred", "score")
+
+
+def passages_in_other_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat across documents."""
+    return repeated_passages(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
