@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.llm.decontamination import benchmark_overlaps
 from sparkmine.llm.language import identify_languages
 from sparkmine.llm.licenses import license_notices
 from sparkmine.llm.mixing import mix_sources
@@ -55,3 +56,9 @@ def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 def passages_in_other_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat across documents."""
     return repeated_passages(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the items they come from."""
+    found = benchmark_overlaps(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "item_id", "overlap")
