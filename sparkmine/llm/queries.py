@@ -11,7 +11,9 @@ from sparkmine.llm.licenses import license_notices
 from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.repeated_passages import repeated_passages
 from sparkmine.llm.shingle_join import shingle_groups
+from sparkmine.llm.small_world import embedding_groups
 from sparkmine.llm.token_files import read_token_index, write_token_files
+from sparkmine.llm.url_templates import judge_urls
 from sparkmine.session import scratch_path
 
 
@@ -62,3 +64,13 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, with the items they come from."""
     found = benchmark_overlaps(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
     return found.select(F.col("id").alias("doc_id"), "item_id", "overlap")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine reaches 0.9."""
+    return embedding_groups(_table(spark, base_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages to allow or block by their URLs."""
+    return judge_urls(_table(spark, base_dir, "pages")).withColumnRenamed("id", "page_id")
