@@ -12,6 +12,7 @@ from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.repeated_passages import repeated_passages
 from sparkmine.llm.shingle_join import shingle_groups
 from sparkmine.llm.small_world import embedding_groups
+from sparkmine.llm.suffix_tree import score_texts
 from sparkmine.llm.token_files import read_token_index, write_token_files
 from sparkmine.llm.url_templates import judge_urls
 from sparkmine.session import scratch_path
@@ -74,3 +75,10 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which pages to allow or block by their URLs."""
     return judge_urls(_table(spark, base_dir, "pages")).withColumnRenamed("id", "page_id")
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a language model learned from six sevenths of them."""
+    docs = _table(spark, base_dir, "documents").withColumn("key", F.struct("doc_id", (_fold(7) == 2).alias("held_out")))
+    found = score_texts(docs, _fold(7) != 2, id_col="key")
+    return found.select("id.doc_id", "id.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
