@@ -57,7 +57,7 @@ class PieceModel:
         self.longest = max(map(len, pieces), default=0)
         keys = np.array([self._key(piece) for piece in pieces], np.uint64)
         order = np.argsort(keys)
-        self.keys, self.chances = keys[order], np.array([*pieces.values()]).reshape(-1, languages)[order]
+        self.keys, self.chances = keys[order], np.array([*pieces.values()]).reshape(len(keys), languages)[order]
         self.filled = np.zeros(1 << 20, bool)
         self.filled[self.keys >> np.uint64(44)] = True
 
