@@ -25,7 +25,7 @@ from sparkmine.operators.graph import connected_components
 from sparkmine.session import saved
 
 #: The order rests on counts of shingles in so many buckets; the table has this fixed size.
-BUCKETS = 1 << 20
+BUCKETS = 1 << 18
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -41,7 +41,7 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def _bucket(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(44)).astype(np.int64)
+    return (tokens >> np.uint64(46)).astype(np.int64)
 
 
 def _count_buckets(words: int):
@@ -112,7 +112,7 @@ def _pair(a: str, b: str) -> list[Column]:
 
 
 def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                   percent: int = 80, fragments: int = 8, leaders: int = 2) -> DataFrame:
+                   percent: int = 80, fragments: int = 8, leaders: int = 1) -> DataFrame:
     """Sizes of the documents' shingle sets, and their groups by Jaccard of ``percent``/100 or more.
 
     Returns ``(id, n_shingles, component_id)`` for every row: ``component_id``
@@ -137,7 +137,8 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = saved(sets.where("n > 0").groupBy("print")
                   .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("first").alias("first"))
                   .withColumn("node", F.monotonically_increasing_id()), "nodes")
-    places = nodes.select("node", "n", F.posexplode("first").alias("place", "token"))
+    # Dealt by shingle once, for the count and for the join.
+    places = nodes.select("node", "n", F.posexplode("first").alias("place", "token")).repartition("token")
     lists = places.groupBy("token").count().where("count > 1").select("token")
     shared = saved(places.join(lists, "token"), "shared")
 
