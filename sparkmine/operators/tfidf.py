@@ -59,12 +59,11 @@ def cosine_to_target(docs: DataFrame, vectors: DataFrame, id_col: str,
     """Cosine of every document but the target to the target's unit vector.
 
     ``target_id`` is a scalar (usually a scalar subquery); NULL, an unknown
-    target, gives no rows.  Only the target's own terms are broadcast and
-    joined, so the work grows with the corpus, not with its square;
+    target, gives no rows.  Only the target's own terms are joined, so the work grows with the corpus, not with its square;
     documents sharing no term score 0.
     """
     tvec = vectors.where(F.col(id_col) == target_id).select("term", F.col("weight").alias("tw"))
-    dots = (vectors.join(F.broadcast(tvec), "term")
+    dots = (vectors.join(tvec, "term")
             .groupBy(id_col).agg(F.sum(F.col("weight") * F.col("tw")).alias("dot")))
     others = docs.where(F.col(id_col) != target_id)
     return (others.join(dots, id_col, "left")

@@ -16,6 +16,11 @@ from sparkmine.streaming import jobs as S
 from sparkmine.streaming.generations import GenerationTable
 
 
+def _table_files(base_dir: str, name: str) -> str:
+    """A pattern for a table stored as one file or as a folder; a stream takes a plain path for folders only."""
+    return f"{base_dir}/{name}.parque[t]"
+
+
 def run_streaming_word_count(spark: SparkSession, source_dir: str, state_dir: str,
                              file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the text-line files under ``source_dir``; return the running counts ``(word, n)``."""
@@ -27,7 +32,7 @@ def run_streaming_word_count(spark: SparkSession, source_dir: str, state_dir: st
 def streaming_word_count(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running token counts over ``text_lines`` read as a stream."""
     state = state_dir or scratch_path(spark, "stream-word-count")
-    return run_streaming_word_count(spark, base_dir, state, "text_lines.parquet", 1)
+    return run_streaming_word_count(spark, _table_files(base_dir, "text_lines"), state)
 
 
 def run_ratings_stream(spark: SparkSession, source_dir: str, movies: DataFrame, state_dir: str,
@@ -43,14 +48,13 @@ def run_ratings_stream(spark: SparkSession, source_dir: str, movies: DataFrame,
 def ratings_stream_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The clean ratings table maintained from ``ratings`` read as a stream."""
     state = state_dir or scratch_path(spark, "stream-ratings")
-    table = run_ratings_stream(spark, base_dir, read_table(spark, base_dir, "movies"), state,
-                               file_glob="ratings.parquet", max_files_per_trigger=1)
+    table = run_ratings_stream(spark, _table_files(base_dir, "ratings"), read_table(spark, base_dir, "movies"), state)
     return table.read().select("user_id", "movie_id", "rating", "ts", "n_versions")
 
 
 def bandit_reward_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-film reward table ``(movie_id, n, reward)`` maintained from ``ratings`` read as a stream."""
     state = state_dir or scratch_path(spark, "stream-rewards")
-    table = run_ratings_stream(spark, base_dir, read_table(spark, base_dir, "movies"), state,
-                               with_rewards=True, file_glob="ratings.parquet", max_files_per_trigger=1)
+    table = run_ratings_stream(spark, _table_files(base_dir, "ratings"), read_table(spark, base_dir, "movies"), state,
+                               with_rewards=True)
     return table.read().select("movie_id", "n", "reward")

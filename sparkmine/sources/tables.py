@@ -129,10 +129,8 @@ def read_vectors(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
-    """Whitespace-separated integer pairs, one edge per line; repeats dropped."""
-    lines = spark.read.text(path)
-    pair = F.regexp_extract_all("value", F.lit(r"-?\d+"), 0)
-    return (lines.select(pair.alias("p")).where(F.size("p") >= 2)
-            .select(F.col("p")[0].cast("bigint").alias("src"),
-                    F.col("p")[1].cast("bigint").alias("dst"))
+    """Lines of exactly two whitespace-separated whole numbers, one edge each; repeats and other lines dropped."""
+    ends = [F.regexp_extract("value", r"^\s*(-?\d+)\s+(-?\d+)\s*$", k).try_cast("bigint").alias(name)
+            for k, name in ((1, "src"), (2, "dst"))]
+    return (spark.read.text(path).select(*ends).where("src is not null and dst is not null")
             .distinct())

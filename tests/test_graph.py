@@ -31,3 +31,17 @@ def test_degrees_of_influence_edges(spark):
     edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c")], "influencer string, influenced string")
     got = {r.author: (r.out_degree, r.in_degree) for r in g.degrees(edges).collect()}
     assert got == {"a": (2, 0), "b": (1, 1), "c": (0, 2)}
+
+
+def test_long_chains_are_one_group(spark):
+    from sparkmine.operators.graph import connected_components
+    chain = spark.range(300).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 900L, 901L union all select 5L, 5L"))
+    groups = {r.node: r.group_id for r in connected_components(chain).collect()}
+    assert groups == {**dict.fromkeys(range(301), 0), 900: 900, 901: 900}
+
+
+def test_comment_lines_make_no_edge(spark, tmp_out):
+    from sparkmine.sources.tables import read_edges
+    with open(f"{tmp_out}/edges.txt", "w") as file:
+        file.write("# Nodes: 100 Edges: 950\n1\t2\n1 2\n 3  4 \n5\n6 7 8\n")
+    assert sorted(tuple(r) for r in read_edges(spark, f"{tmp_out}/edges.txt").collect()) == [(1, 2), (3, 4)]

@@ -74,3 +74,12 @@ def test_streaming_word_count_restart_equals_batch(spark, data_dir):
     # each run keeps at most the two newest generations it wrote itself
     gens = [n for n in os.listdir(f"{state}/counts") if n.startswith("gen-")]
     assert 1 <= len(gens) <= 4
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_out):
+    base = os.path.join(data_dir, "odd")
+    for name in ("ratings", "movies"):
+        read_table(spark, base, name).repartition(3).write.parquet(f"{tmp_out}/{name}.parquet")
+    folder, file = [stream_jobs.ratings_stream_upsert(spark, d).select("user_id", "movie_id", "ts", "rating") for d in (tmp_out, base)]
+    assert folder.count() == file.count() > 0
+    assert folder.exceptAll(file).isEmpty()
