@@ -85,18 +85,20 @@ def pagerank(edges: DataFrame, state_dir: str, beta: float = 0.8, rounds: int =
     Edges are cached hash-partitioned by source with their ``1/outdeg``
     weight, so a round shuffles only the rank vector and the
     map-side-combined contributions.  Ranks of the rounds in between are cached; every
-    ``save_every`` rounds (and the last) they are written to
-    ``state_dir/round=NNNN``, which cuts the lineage and lets a stopped job
-    resume from the last saved round with the same result.
+    ``save_every`` rounds (and the last) they are written below ``state_dir``,
+    which cuts the lineage and lets a stopped job resume from the last saved
+    round with the same result.  Rounds are kept apart by graph and ``beta``,
+    so a changed graph or ``beta`` starts afresh.
     """
     spark = edges.sparkSession
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
+    e = saved(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct(), "edges")
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = (e.join(outdeg, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
                 .repartition(nparts, "src").persist())
-    state = state_dir.rstrip("/")
+    graph = e.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("src", "dst")).alias("bits")).first()
+    state = f"{state_dir.rstrip('/')}/edges={graph['n']}-{graph['bits']}/beta={beta}"
 
     def rpath(i: int) -> str:
         return f"{state}/round={i:04d}"

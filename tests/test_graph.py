@@ -27,6 +27,15 @@ def test_pagerank_resumes_with_the_same_result(spark, tmp_out):
     assert abs(sum(fresh.values()) - 1.0) < 1e-12
 
 
+def test_pagerank_starts_afresh_for_another_graph_or_beta(spark, tmp_out):
+    first = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src bigint, dst bigint")
+    other = spark.createDataFrame([(5, 6), (6, 7), (7, 5), (7, 8)], "src bigint, dst bigint")
+    ranks = lambda edges, state, beta: {r.node: r.rank for r in g.pagerank(edges, f"{tmp_out}/{state}", beta, 5).collect()}
+    before = ranks(first, "state", 0.8)
+    assert ranks(first, "state", 0.5) == ranks(first, "fresh", 0.5) != before
+    assert ranks(other, "state", 0.8).keys() == {5, 6, 7, 8}
+
+
 def test_degrees_of_influence_edges(spark):
     edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c")], "influencer string, influenced string")
     got = {r.author: (r.out_degree, r.in_degree) for r in g.degrees(edges).collect()}
