@@ -8,10 +8,10 @@ Training is local SGD with parameter averaging: every epoch the current
 weights are broadcast, each partition of the (hash-partitioned, sorted)
 training rows runs Adam over its own rows in mini-batches of ``batch_size``
 from those weights, and the driver averages the returned weights by row
-count.  An epoch is one Spark job whose result is one weight vector per
-partition, so no training row leaves its executor.  Shuffles inside a
-partition are seeded by ``(seed, epoch, partition)``, so the same seed and
-partition count give the same model.
+count, and the optimizer's moments with them.  An epoch is one Spark job whose
+result is one such state per partition, so no training row leaves its executor.
+Shuffles inside a partition are seeded by ``(seed, epoch, partition)``, so the
+same seed and partition count give the same model.
 
 Attribution is the rescale rule for one hidden layer, which is exact here:
 for a row ``x`` and a background row ``b``, hidden unit ``h`` has secant slope
@@ -23,7 +23,8 @@ prediction minus the mean background prediction.
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -87,35 +88,44 @@ def _stack(col: pd.Series) -> np.ndarray:
     return np.vstack(col.to_numpy()).astype(np.float64) if len(col) else np.zeros((0, 0))
 
 
-def train_epoch(rows: DataFrame, weights: np.ndarray, shapes: Shapes, epoch: int, seed: int,
-                batch_size: int, lr: float) -> np.ndarray:
+class Adam(NamedTuple):
+    """Weights with the moments and the step count of the optimizer."""
+
+    weights: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    steps: int = 0
+
+    def step(self, gradient: np.ndarray, lr: float) -> Adam:
+        t = self.steps + 1
+        m = 0.9 * self.mean + 0.1 * gradient
+        v = 0.999 * self.square + 0.001 * gradient * gradient
+        return Adam(self.weights - lr * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-7), m, v, t)
+
+
+def train_epoch(rows: DataFrame, state: Adam, shapes: Shapes, epoch: int, seed: int,
+                batch_size: int, lr: float) -> Adam:
     """One epoch of local Adam per partition, averaged by row count."""
-    bc = rows.sparkSession.sparkContext.broadcast(weights)
+    bc = rows.sparkSession.sparkContext.broadcast(tuple(state))
     n, h = shapes.n, shapes.h
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
         if pdf.empty:
             return
-        sh = Shapes(n, h)
-        w = bc.value.copy()
-        m, v = np.zeros_like(w), np.zeros_like(w)
+        sh, local = Shapes(n, h), Adam(*bc.value)
         xu, xi, y = _stack(pdf["xu"]), _stack(pdf["xi"]), pdf["rating"].to_numpy(np.float64)
-        pid = TaskContext.get().partitionId()
-        order = np.random.default_rng([seed, epoch, pid]).permutation(len(y))
-        t = 0
+        order = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()]).permutation(len(y))
         for s0 in range(0, len(y), batch_size):
             idx = order[s0:s0 + batch_size]
-            g = sh.pack(gradients(sh.unpack(w), xu[idx], xi[idx], y[idx]))
-            t += 1
-            m = 0.9 * m + 0.1 * g
-            v = 0.999 * v + 0.001 * g * g
-            w = w - lr * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-7)
-        yield pd.DataFrame({"n": [len(y)], "w": [w.tolist()]})
-
-    parts = rows.mapInPandas(run, "n long, w array<double>").collect()
-    total = sum(r["n"] for r in parts)
-    return sum(np.array(r["w"]) * r["n"] for r in parts) / total
+            local = local.step(sh.pack(gradients(sh.unpack(local.weights), xu[idx], xi[idx], y[idx])), lr)
+        yield pd.DataFrame({"n": [len(y)], "steps": [local.steps], "state": [np.concatenate(local[:3]).tolist()]})
+
+    parts = rows.mapInPandas(run, "n long, steps long, state array<double>").collect()
+    if not parts:
+        return state
+    mean = sum(np.array(r["state"]) * r["n"] for r in parts) / sum(r["n"] for r in parts)
+    return Adam(*np.split(mean, 3), max(r["steps"] for r in parts))
 
 
 def predict(rows: DataFrame, weights: np.ndarray, shapes: Shapes) -> DataFrame:

@@ -34,18 +34,23 @@ def prepare(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, val_sh
 
 
 def train_model(rows: DataFrame, n_in: int, width: int = 32, epochs: int = 10, batch_size: int = 32,
-                lr: float = 0.005, seed: int = DEFAULT_SEED, partitions: int | None = None):
-    """Train on the non-test, non-validation rows; returns ``(weights, shapes, val_loss)``."""
-    spark = rows.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    fit = (rows.where(~F.col("is_test") & ~F.col("is_val")).select("user_id", "movie_id", "rating", "xu", "xi")
-           .repartition(parts, "user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
+                lr: float = 0.005, seed: int = DEFAULT_SEED, shard_rows: int = 50_000):
+    """Train on the non-test, non-validation rows; returns ``(weights, shapes, val_loss)``.
+
+    The rows are split by their ids into shards of about ``shard_rows``, one
+    per task, so the model depends on the data and not on the cluster.
+    """
+    chosen = rows.where(~F.col("is_test") & ~F.col("is_val")).select("user_id", "movie_id", "rating", "xu", "xi")
+    shards = max(1, -(-chosen.count() // shard_rows))
+    fit = (chosen.repartition(shards, "user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
            .persist(StorageLevel.MEMORY_AND_DISK))
     mean = fit.agg(F.avg("rating")).first()[0] or 0.0
     shapes = N.Shapes(n_in, width)
     w = N.init_weights(shapes, seed, mean)
+    state = N.Adam(w, np.zeros_like(w), np.zeros_like(w))
     for epoch in range(epochs):
-        w = N.train_epoch(fit, w, shapes, epoch, seed, batch_size, lr)
+        state = N.train_epoch(fit, state, shapes, epoch, seed, batch_size, lr)
+    w = state.weights
     val = N.predict(rows.where(F.col("is_val")).select("user_id", "movie_id", "rating", "xu", "xi"), w, shapes)
     val_loss = val.agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
     fit.unpersist()
@@ -82,10 +87,10 @@ def _seeded_first(df: DataFrame, seed: int, tag: str, n: int) -> DataFrame:
     return df.withColumn("_k", key).orderBy("_k", "user_id", "movie_id").limit(n).drop("_k")
 
 
-def attribution_job(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, background: int = 100,
-                    explained: int | None = 10, epochs: int = 10, width: int = 32, batch_size: int = 32,
-                    lr: float = 0.005, output_dir: str | None = None) -> DataFrame:
-    """Per-feature contributions of the model's predictions, ranked by mean absolute value.
+def feature_attributions(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, background: int = 100,
+                         explained: int | None = 10, epochs: int = 10, width: int = 32, batch_size: int = 32,
+                         lr: float = 0.005, output_dir: str | None = None) -> DataFrame:
+    """Contribution ``phi`` of every feature to the model's prediction for each explained rating.
 
     ``explained`` seeded test rows are explained (all test rows when None);
     the background is ``background`` seeded training rows.
@@ -102,7 +107,16 @@ def attribution_job(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
                          ["user_id", "movie_id"])
     out = output_dir or scratch_path(spark, "attribution")
     write_table(phi, f"{out}/contributions")
-    contrib = spark.read.parquet(f"{out}/contributions")
+    rows.unpersist()
+    return spark.read.parquet(f"{out}/contributions")
+
+
+def attribution_job(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, background: int = 100,
+                    explained: int | None = 10, epochs: int = 10, width: int = 32, batch_size: int = 32,
+                    lr: float = 0.005, output_dir: str | None = None) -> DataFrame:
+    """Features ranked by the mean absolute value of their contributions (see ``feature_attributions``)."""
+    out = output_dir or scratch_path(spark, "attribution")
+    contrib = feature_attributions(spark, base_dir, seed, background, explained, epochs, width, batch_size, lr, out)
     summary = contrib.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs"))
     ranked = summary.select("feature", "mean_abs", F.row_number().over(
         Window.orderBy(F.col("mean_abs").desc(), "feature"))

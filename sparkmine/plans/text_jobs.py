@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.functions.text import whitespace_tokens
 from sparkmine.operators import text as ops
 from sparkmine.operators.util import spread
 from sparkmine.sources.sinks import write_counts, write_table
@@ -56,6 +57,12 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(read_table(spark, base_dir, "text_lines").select("value"))
 
 
+def line_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every whitespace token of ``text_lines`` with its line and its place there, from 0."""
+    lines = spread(read_table(spark, base_dir, "text_lines").select("line_id", "value"))
+    return lines.select("line_id", F.posexplode(whitespace_tokens("value")).alias("position", "token"))
+
+
 def word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every whitespace token over all lines of ``text_lines``."""
     return ops.word_count(_lines(spark, base_dir))

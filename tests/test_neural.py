@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.sql import Row
 
 from sparkmine.operators import neural as N
+from sparkmine.plans import neural_jobs
 
 
 def test_gradients_match_finite_differences():
@@ -54,3 +55,13 @@ def test_feature_equal_everywhere_contributes_zero(spark):
     phi = {r.feature: r.phi for r in N.attributions(df, bg, w, sh, ["u0", "u1", "i0", "i1"],
                                                     ["user_id", "movie_id"]).collect()}
     assert phi["u0"] == 0.0 and phi["i0"] == 0.0
+
+
+def test_model_beats_the_mean_and_does_not_depend_on_partitions(spark, sf001):
+    rows, vocab = neural_jobs.prepare(spark, sf001)
+    rows = rows.persist()
+    trained = [neural_jobs.train_model(rows.repartition(n), len(vocab), epochs=2, shard_rows=4000)[0] for n in (3, 8)]
+    assert np.array_equal(*trained)
+    rows.unpersist()
+    report = neural_jobs.neural_rating_job(spark, sf001).first()
+    assert report.test_rmse <= 0.98 * report.baseline_rmse
