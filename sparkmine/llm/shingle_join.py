@@ -26,6 +26,8 @@ from sparkmine.session import saved
 
 #: The order rests on counts of shingles in so many buckets; the table has this fixed size.
 BUCKETS = 1 << 18
+#: Bits of the filter that picks the rows to read again: 1 MB, whatever the input.
+FILTER_BITS = 1 << 23
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -83,13 +85,12 @@ def _first_places(words: int, percent: int, counts):
     return run
 
 
-def _fragments(words: int, counts, pivots: np.ndarray, wanted):
-    """Sets of the rows whose bit is set, cut at the pivots of the global order."""
+def _fragments(words: int, counts, pivots: np.ndarray):
+    """The set of each text, cut at the pivots of the global order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).filter(pa.array(wanted.value[batch.column(0).to_numpy()]))
             prints, numbers, parts = [], [], []
-            for tokens in _sets(texts, words):
+            for tokens in _sets(batch.column(0), words):
                 at = np.searchsorted(pivots, counts.value[_bucket(tokens)])
                 for k in np.unique(at):
                     prints.append(_print(tokens)), numbers.append(k), parts.append(tokens[at == k])
@@ -99,6 +100,20 @@ def _fragments(words: int, counts, pivots: np.ndarray, wanted):
     return run
 
 
+def _with_ids_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose id is in ``wanted``, and some others, without a shuffle of the texts.
+
+    The ids set bits of a filter, kept as rows of 4 kB that every executor gets.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = (wanted.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("at"))
+            .groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(at div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return (rows.withColumn("part", F.bitmap_bucket_number(bit)).withColumn("at", F.bitmap_bit_position(bit))
+            .join(F.broadcast(bits), "part").where(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1)
+            .select(*rows.columns))
+
+
 def _may_reach(percent: int, a: str, b: str) -> Column:
     """Whether two sets can share enough: by their sizes, and by the places of a shared shingle."""
     sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
@@ -142,13 +157,9 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = places.groupBy("token").count().where("count > 1").select("token")
     shared = saved(places.join(lists, "token"), "shared")
 
-    bit = F.pmod(F.xxhash64("id"), F.lit(1 << 23)).cast("long").alias("bit")
-    wanted = np.zeros(1 << 23, bool)
     near = nodes.join(shared.select("node").distinct(), "node").select("node", "print", "id")
-    wanted[near.select(bit).distinct().toArrow()["bit"].to_numpy()] = True
-    cut = saved(rows.select(bit, "text")
-                .mapInArrow(_fragments(words, counts, pivots, spark.sparkContext.broadcast(wanted)),
-                            "print binary, fragment int, tokens array<long>")
+    cut = saved(_with_ids_of(rows, near).select("text")
+                .mapInArrow(_fragments(words, counts, pivots), "print binary, fragment int, tokens array<long>")
                 .join(near.select("node", "print"), "print")
                 .groupBy("node", "fragment").agg(F.first("tokens").alias("tokens")), "fragments")
 
