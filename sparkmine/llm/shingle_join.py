@@ -152,20 +152,19 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = saved(sets.where("n > 0").groupBy("print")
                   .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("first").alias("first"))
                   .withColumn("node", F.monotonically_increasing_id()), "nodes")
-    # Dealt by shingle once, for the count and for the join.
-    places = nodes.select("node", "n", F.posexplode("first").alias("place", "token")).repartition("token")
+    places = nodes.select("node", "n", F.posexplode("first").alias("place", "token"))
     lists = places.groupBy("token").count().where("count > 1").select("token")
     shared = saved(places.join(lists, "token"), "shared")
 
-    near = nodes.join(shared.select("node").distinct(), "node").select("node", "print", "id")
-    cut = saved(_with_ids_of(rows, near).select("text")
-                .mapInArrow(_fragments(words, counts, pivots), "print binary, fragment int, tokens array<long>")
-                .join(near.select("node", "print"), "print")
-                .groupBy("node", "fragment").agg(F.first("tokens").alias("tokens")), "fragments")
-
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that reach the threshold; overlaps are counted by fragment and summed."""
         sizes = nodes.select("node", "n")
+        near = saved(nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+                     .select("node", "print", "id"), "near")
+        cut = saved(_with_ids_of(rows, near).select("text")
+                    .mapInArrow(_fragments(words, counts, pivots), "print binary, fragment int, tokens array<long>")
+                    .join(near.select("node", "print"), "print")
+                    .groupBy("print", "fragment").agg(F.first("node").alias("node"), F.first("tokens").alias("tokens")), "fragments")
         overlap = (pairs.join(cut.select(F.col("node").alias("a"), "fragment", F.col("tokens").alias("ta")), "a")
                    .join(cut.select(F.col("node").alias("b"), "fragment", F.col("tokens").alias("tb")), ["b", "fragment"])
                    .select("a", "b", F.size(F.array_intersect("ta", "tb")).alias("part"))
@@ -191,9 +190,9 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = saved(members, "members")
     apart = (members.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.mode("g").alias("main"))
              .where("low <> high"))
-    rest = (members.join(apart, "token").where("g <> main").alias("x").join(members.alias("y"), "token")
+    rest = saved(members.join(apart, "token").where("g <> main").alias("x").join(members.alias("y"), "token")
             .where((F.col("x.g") != F.col("y.g")) & _may_reach(percent, "x", "y")).select(*_pair("x", "y")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
+            .join(tried, ["a", "b"], "left_anti"), "rest")
     links = links.union(saved(linked(rest), "links"))
     group = connected_components(links).withColumnRenamed("group_id", "g")
 
