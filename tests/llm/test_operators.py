@@ -146,6 +146,18 @@ def test_languages_and_scores_on_held_out_documents(spark, sf001):
     assert scores[1] > scores[0]
 
 
+def test_scores_learn_rare_and_long_contexts(spark):
+    """Twelve sightings in 200,000 words teach what follows a word, and four words tell two continuations apart."""
+    draw = random.Random(1)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=3)) for _ in range(1000)) for _ in range(200)]
+    texts += ["rare pair"] * 12 + ["one x y z left", "two x y z right"] * 12
+    asked = ["rare pair", "pair rare", "one x y z left", "one x y z right"]
+    table = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    found = {r.id - len(texts): r for r in score_texts(table, F.col("doc_id") < len(texts)).where(F.col("id") >= len(texts)).collect()}
+    assert found[0].score > found[0].base_score + 3 and found[0].score > found[1].score + 3
+    assert found[2].score > found[3].score + 1
+
+
 def test_odd_and_empty_tables(spark, docs):
     none = identify_languages(docs, F.lit(False)).select("lang_pred").distinct().collect()
     assert [r.lang_pred for r in none] == ["und"]
