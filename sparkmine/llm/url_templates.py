@@ -1,9 +1,10 @@
 """URL verdicts from host rules, and from path templates where no rule fits.
 
-Per host, the segments of paths form a tree.  A segment stays by name where it
-is common and its pages are judged clearly unlike those of its siblings; all
-others merge into a wildcard.  A template is blocked by the share of blocked
-pages among those that rules judge, smoothed by the same tree over all hosts.
+Per host, the segments of paths form a tree.  Segments merge into a wildcard
+where their pages are judged like those of their siblings; one judged clearly
+otherwise, or not at all, stays by name.  A template is blocked by the share of
+blocked pages among those that rules judge, smoothed by the same tree over all
+hosts, so a segment without judged pages takes the share it has elsewhere.
 """
 
 from __future__ import annotations
@@ -25,31 +26,42 @@ def _fits(host: str, path: str) -> Column:
     return ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(path)
 
 
-def _templates(paths: DataFrame, tree: str, depth: int, least: int, prior: Column | float) -> DataFrame:
-    """Add ``template`` and the smoothed share ``blocked`` to paths; each value of ``tree`` has a tree of its own."""
+def _smoothed(paths: DataFrame, tree: str) -> DataFrame:
+    """Move ``blocked`` towards the share of blocked pages of each template, the more of them are judged."""
+    shares = paths.groupBy(tree, "template").agg(F.sum("judged").alias("in_all"), F.sum("bad").alias("bad_in_all"))
+    weight = 2
+    return (paths.join(shares, [tree, "template"])
+            .withColumn("blocked", (F.col("bad_in_all") + weight * F.col("blocked")) / (F.col("in_all") + weight))
+            .drop("in_all", "bad_in_all"))
+
+
+def _templates(paths: DataFrame, tree: str, depth: int, by_level: bool) -> DataFrame:
+    """Add ``template`` to paths and smooth ``blocked``, at the end or also by each shorter template.
+
+    Each value of ``tree`` has a tree of its own.
+    """
     sums = [F.sum("n").alias("n"), F.sum("judged").alias("judged"), F.sum("bad").alias("bad")]
     paths = paths.withColumn("template", F.lit(""))
     for level in range(depth):
         paths = paths.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
         nodes = paths.groupBy(tree, "template", "segment").agg(*sums)
         above = nodes.groupBy(tree, "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "judged", "bad")])
-        share, mean = F.col("bad") / F.col("judged"), (F.col("all_bad") + 1) / (F.col("all_judged") + 2)
-        unlike = (F.col("judged") >= least) & (F.abs(share - mean) > 2 * F.sqrt(mean * (1 - mean) / F.col("judged")))
-        named = (nodes.join(above, [tree, "template"]).where((F.col("segment") == "") | unlike)
+        share, mean = F.try_divide("bad", "judged"), (F.col("all_bad") + 1) / (F.col("all_judged") + 2)
+        unlike = F.abs(share - mean) > 2 * F.sqrt(F.try_divide(mean * (1 - mean), "judged"))
+        # Where no sibling is judged either, a wildcard mixes no verdicts.
+        apart = (F.col("all_judged") > 0) & F.when(F.col("judged") == 0, True).otherwise(unlike)
+        named = (nodes.join(above, [tree, "template"]).where((F.col("segment") == "") | apart)
                  .select(tree, "template", "segment", F.col("segment").alias("name")))
         paths = (paths.join(named, [tree, "template", "segment"], "left")
                  .withColumn("template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))
                  .drop("name", "segment"))
-    paths = saved(paths, "templates")
-    shares = paths.groupBy(tree, "template").agg(F.sum("judged").alias("in_all"), F.sum("bad").alias("bad_in_all"))
-    weight = 2
-    return (paths.join(shares, [tree, "template"])
-            .withColumn("blocked", (F.col("bad_in_all") + weight * prior) / (F.col("in_all") + weight))
-            .drop("in_all", "bad_in_all"))
+        if by_level or level == depth - 1:
+            paths = _smoothed(saved(paths, "templates"), tree)
+    return paths
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: Sequence[tuple[str, str, str]] = RULES,
-               depth: int = 3, least: int = 5) -> DataFrame:
+               depth: int = 3) -> DataFrame:
     """``(id, host, path, rule, verdict, template, blocked)`` of every page.
 
     A rule fits its host and all subdomains where the path starts as the
@@ -69,9 +81,9 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                                                 F.count_if(F.col("by_rule") == "block").alias("bad"))
              .withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("everywhere", F.lit(0)))
     overall = judged.agg(F.count_if(F.col("by_rule") == "block"), F.count("by_rule")).first()
-    general = (_templates(paths, "everywhere", depth, least, (overall[0] + 1) / (overall[1] + 2))
-               .withColumnRenamed("blocked", "general").drop("template"))
-    found = _templates(general, "host", depth, least, F.col("general")).select("host", "path", "template", "blocked")
+    start = F.lit((overall[0] + 1) / (overall[1] + 2))
+    general = _templates(paths.withColumn("blocked", start), "everywhere", depth, by_level=True)
+    found = _templates(general, "host", depth, by_level=False).select("host", "path", "template", "blocked")
     return (judged.join(found, ["host", "path"])
             .select("id", "host", "path", "rule",
                     F.coalesce("by_rule", F.when(F.col("blocked") > 0.5, "block").otherwise("allow")).alias("verdict"),

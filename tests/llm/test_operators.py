@@ -139,6 +139,13 @@ def test_urls(spark):
     assert [r.verdict for r in found[:3]] == ["block", "allow", "block"]
 
 
+def test_unjudged_branches_take_their_verdict_from_other_hosts(spark):
+    paths = [("x.net", part) for part in ("es", "fr", "de")] + [("x.com", part) for part in ("es", "fr", "de", "en")]
+    urls = [f"http://{host}/{part}/{k}" for host, part in paths for k in range(20)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).where("rule is null").collect()
+    assert len(found) == 20 and {r.verdict for r in found} == {"allow"}
+
+
 def test_languages_and_scores_on_held_out_documents(spark, sf001):
     found = queries.language_predictions(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
