@@ -30,17 +30,34 @@ SURE = {"tag": 0.95, "phrase": 0.8, "reserved": 0.5}
 STRICT = ("agpl", "gpl", "lgpl", "mpl", "cc-by-nc", "cc-by-nd", "cc-by-sa")
 
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_PARTS = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+#: A tag, and what stands before the expression's first part on the line.
+_TAGGED = re.compile(r"spdx-license-identifier:[^A-Za-z0-9()\r\n]*", re.IGNORECASE)
+_PART = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?)")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
-def evaluate(expression: str) -> frozenset[str]:
-    """Labels that a licence expression puts on its user.
+def _beginning(text: str, start: int) -> list[str]:
+    """Parts of the longest valid expression that begins at ``start``."""
+    parts, valid, opened, operand = [], 0, 0, False
+    while part := _PART.match(text, start):
+        name, start = part[1].lower(), part.end()
+        if operand != (name == ")" or name in _BINDS) or name == ")" and not opened:
+            break
+        opened += (name == "(") - (name == ")")
+        operand = name != "(" and name not in _BINDS
+        parts.append(name)
+        if operand and not opened:
+            valid = len(parts)
+    return parts[:valid]
+
+
+def evaluate(text: str, start: int = 0) -> frozenset[str]:
+    """Labels that the licence expression at ``start`` puts on its user.
 
     ``and`` joins both sides, ``or`` takes the less strict side (the left one
     if alike), ``with`` keeps the licence that it excepts from.  Versions are
-    left out of labels.  What can't be parsed gives no label.
+    left out of labels.  The expression ends where the text can't continue it;
+    without a valid beginning there is no label.
     """
     values: list[frozenset[str]] = []
     waiting: list[str] = []
@@ -50,26 +67,22 @@ def evaluate(expression: str) -> frozenset[str]:
         rank = lambda side: [label in side for label in STRICT]
         values.append(left | right if operator == "and" else left if operator == "with" else min(left, right, key=rank))
 
-    try:
-        for part in _PARTS.findall(expression):
-            name = part.lower()
-            if name == "(":
-                waiting.append(name)
-            elif name == ")":
-                while waiting[-1] != "(":
-                    apply(waiting.pop())
-                waiting.pop()
-            elif name in _BINDS:
-                while waiting and _BINDS.get(waiting[-1], 0) >= _BINDS[name]:
-                    apply(waiting.pop())
-                waiting.append(name)
-            else:
-                values.append(frozenset([re.sub(r"-?\d.*|\+$", "", name) or name]))
-        while waiting:
-            apply(waiting.pop())
-    except (IndexError, KeyError):
-        return frozenset()
-    return values[0] if len(values) == 1 else frozenset()
+    for name in _beginning(text, start):
+        if name == "(":
+            waiting.append(name)
+        elif name == ")":
+            while waiting[-1] != "(":
+                apply(waiting.pop())
+            waiting.pop()
+        elif name in _BINDS:
+            while waiting and _BINDS.get(waiting[-1], 0) >= _BINDS[name]:
+                apply(waiting.pop())
+            waiting.append(name)
+        else:
+            values.append(frozenset([re.sub(r"-?\d.*|\+$", "", name) or name]))
+    while waiting:
+        apply(waiting.pop())
+    return values[0] if values else frozenset()
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +103,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     places.append(line.count(" ", 0, end - len(phrase) - 1))
                     base.add(BASE_PHRASES[phrase])
                 if phrase == TAG:
-                    found = frozenset().union(*map(evaluate, _EXPRESSION.findall(text)))
+                    found = frozenset().union(*[evaluate(text, tag.end()) for tag in _TAGGED.finditer(text)])
                     doubt *= 1 - SURE["tag"] * bool(found)
                     labels |= found
                 else:

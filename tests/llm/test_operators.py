@@ -84,7 +84,8 @@ def test_substitutions_do_not_hide_a_benchmark_item(spark):
 
 @pytest.mark.parametrize("expression, labels", [
     ("MIT", {"mit"}), ("GPL-3.0-only OR MIT", {"mit"}), ("(MIT OR GPL-2.0) AND Apache-2.0", {"mit", "apache"}),
-    ("GPL-2.0 WITH Classpath-exception-2.0", {"gpl"}), ("(MIT", set()), ("AND", set()), ("", set())])
+    ("GPL-2.0 WITH Classpath-exception-2.0", {"gpl"}), ("(MIT", set()), ("AND", set()), ("", set()),
+    ("MIT -->", {"mit"}), ("MIT Copyright 2020", {"mit"}), ("MIT OR", {"mit"}), ("(MIT) AND ISC. And more", {"mit", "isc"})])
 def test_licence_expressions(expression, labels):
     assert licenses.evaluate(expression) == labels
 
@@ -97,6 +98,11 @@ def test_licence_places(spark):
     assert (none.n_words, none.first_word, none.labels, none.score) == (0, None, "", 0.0)
 
 
+def test_tags_within_a_line(spark):
+    text = "<!-- SPDX-License-Identifier: MIT --> x SPDX-License-Identifier: Apache-2.0 Copyright 2020"  # made up for the test
+    assert licenses.license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == "apache,mit"
+
+
 def test_elias_fano_round_trip():
     numbers = np.sort(np.random.default_rng(0).integers(0, 1 << 40, 3000))
     packed = EliasFano.from_bytes(EliasFano.of(numbers).to_bytes())
