@@ -2,8 +2,8 @@
 
 Only suffixes at content-selected places are kept: where a short word sequence
 has the lowest hash of its surroundings, so equal passages keep equal places.
-Suffixes that start alike are sorted, neighbours in that order are compared,
-and each match is extended to both sides.
+Suffixes that start alike are sorted, each is compared with the nearest one of
+another document on either side, and each match is extended to both sides.
 """
 
 from __future__ import annotations
@@ -71,35 +71,53 @@ MATCH = "doc long, start long, stop long, other long"
 
 
 def _compare(half: int, least: int):
-    """Matches of neighbours in sorted suffixes, and a task's first and last suffix, whose neighbours other tasks have."""
+    """Matches of sorted suffixes with the nearest ones of other documents, and the suffixes at a task's edges.
+
+    Those are its first and last run of one document, which lack a neighbour
+    here, and the suffix next to each, which other tasks may lack.
+    """
     schema = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in f"{MATCH}, {CONTEXT}".split(", ")])
 
     def rows_of(columns: dict) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
         return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
+    def edges(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in rows.to_batches():
+            yield rows_of(dict(zip(batch.schema.names, batch.columns)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        held, first_run = None, True
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if last is None:
-                yield rows_of(dict(zip(batch.schema.names, batch.slice(0, 1).columns)))
-            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            last = batch.slice(batch.num_rows - 1)
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+            new = rows.num_rows - batch.num_rows
             key, ids, place, size = [rows[c].to_numpy() for c in ("key", "id", "place", "n_words")]
+            runs = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])]))
+            if first_run:
+                first_run = len(runs) == 1
+                yield from edges(rows.slice(new, (len(key) if first_run else runs[1] + 1) - new))
+            lengths = np.diff(np.append(runs, len(key)))
+            before, behind = np.repeat(runs - 1, lengths), np.repeat(runs + lengths, lengths)
+            # Pairs whose later suffix is held were compared with an earlier batch.
+            up, down = np.flatnonzero((before >= 0) & (np.arange(len(key)) >= new)), np.flatnonzero((behind < len(key)) & (behind >= new))
+            one, other = np.concatenate([up, down]), np.concatenate([before[up], behind[down]])
+            alike = (key[one] == key[other]) & (ids[one] != ids[other])
+            one, other = one[alike], other[alike]
             reach = []
             for side, room in (("after", size - place - half), ("before", place)):
                 marks = np.frombuffer(b"".join(rows[side].to_pylist()), np.uint16).reshape(-1, half)
-                alike = np.logical_and.accumulate(marks[1:] == marks[:-1], axis=1).sum(1)
-                reach.append(np.minimum(alike, np.minimum(room[1:], room[:-1])))
+                agree = np.logical_and.accumulate(marks[one] == marks[other], axis=1).sum(1)
+                reach.append(np.minimum(agree, np.minimum(room[one], room[other])))
             right, left = reach
-            at = np.flatnonzero((key[1:] == key[:-1]) & (ids[1:] != ids[:-1]) & (half + right + left >= least))
-            for one, other in ((at, at + 1), (at + 1, at)):
-                yield rows_of({"doc": pa.array(ids[one]), "start": pa.array(place[one] - left[at]),
-                               "stop": pa.array(place[one] + half + right[at]), "other": pa.array(ids[other])})
-        if last is not None:
-            yield rows_of(dict(zip(last.schema.names, last.columns)))
+            long = half + right + left >= least
+            start, stop = place[one] - left, place[one] + half + right
+            yield rows_of({"doc": pa.array(ids[one][long]), "start": pa.array(start[long]),
+                           "stop": pa.array(stop[long]), "other": pa.array(ids[other][long])})
+            held = rows.slice(max(runs[-1] - 1, 0))
+        if held is not None:
+            yield from edges(held)
     return run
 
 

@@ -64,6 +64,21 @@ def test_passages_repeat_across_documents(docs):
     assert {(r.start_word, r.end_word) for r in found if r.id == 15} == {(0, 180)}
 
 
+@pytest.mark.parametrize("batch", [3, 10000])
+def test_every_copy_of_a_passage_is_found(spark, batch):
+    """One document holds the passage eight times, the other once."""
+    passage = words(50, 60)
+    many = [word for k in range(8) for word in passage + words(60 + k, 30)]
+    table = spark.createDataFrame([(1, " ".join(many)), (2, " ".join(passage))], "doc_id long, text string")
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        found = {(r.id, r.start_word, r.end_word) for r in repeated_passages(table).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    assert found == {(2, 0, 60)} | {(1, 90 * k, 90 * k + 60) for k in range(8)}
+
+
 def test_mix_comes_near_targets(spark):
     rows = [(k, "w " * (1 + k % 50), ("a", "b", "c", None)[min(3, k % 10)]) for k in range(3000)]
     found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
