@@ -97,6 +97,17 @@ def test_substitutions_do_not_hide_a_benchmark_item(spark):
     assert [(r.id, r.item_id) for r in decontamination.benchmark_overlaps(table, bench).collect()] == [(1, 7)]
 
 
+def test_short_benchmark_items_are_found_however_their_words_change(spark):
+    """All ways to change two of ten words, and items too short for changes."""
+    item, tiny = words(5, 10), words(9, 4)
+    changed = [[*item[:a], "x", *item[a + 1:b], "y", *item[b + 1:]] for b in range(10) for a in range(b)]
+    texts = [" ".join([*words(6, 20), *text, *words(7, 9)]) for text in [*changed, tiny, [*tiny[:3], "x"]]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(tiny)), (9, "")], "item_id long, text string")
+    found = sorted((r.id, r.item_id) for r in decontamination.benchmark_overlaps(table, bench).collect())
+    assert found == [*[(k, 7) for k in range(45)], (45, 8)]
+
+
 @pytest.mark.parametrize("expression, labels", [
     ("MIT", {"mit"}), ("GPL-3.0-only OR MIT", {"mit"}), ("(MIT OR GPL-2.0) AND Apache-2.0", {"mit", "apache"}),
     ("GPL-2.0 WITH Classpath-exception-2.0", {"gpl"}), ("(MIT", set()), ("AND", set()), ("", set()),
