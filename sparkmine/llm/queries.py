@@ -9,6 +9,7 @@ from sparkmine.llm.decontamination import benchmark_overlaps
 from sparkmine.llm.language import identify_languages
 from sparkmine.llm.licenses import license_notices
 from sparkmine.llm.mixing import mix_sources
+from sparkmine.llm.repeated_lines import drop_repeated_lines
 from sparkmine.llm.repeated_passages import repeated_passages
 from sparkmine.llm.shingle_join import shingle_groups
 from sparkmine.llm.small_world import embedding_groups
@@ -82,3 +83,9 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").withColumn("key", F.struct("doc_id", (_fold(7) == 2).alias("held_out")))
     found = score_texts(docs, _fold(7) != 2, id_col="key")
     return found.select("id.doc_id", "id.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def lines_kept(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that each document loses to an earlier one that holds them too, with a digest of what it keeps."""
+    found = drop_repeated_lines(_table(spark, base_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

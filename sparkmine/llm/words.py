@@ -7,10 +7,13 @@ count as a-z.  Null and empty texts have no words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: A text column is taken in slices of about so many bytes; one longer text is a slice of its own.
 SLICE_BYTES = 1 << 18
@@ -106,3 +109,9 @@ def ngrams(words: np.ndarray, n: int) -> np.ndarray:
         out *= _STEP
         out += words[k:len(words) - n + 1 + k]
     return mix(out)
+
+
+def lower_ascii(text: Column) -> Column:
+    """A-Z as a-z, all other characters as they are."""
+    return (F.when(F.octet_length(text) == F.char_length(text), F.lower(text))
+            .otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)))
