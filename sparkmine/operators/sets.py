@@ -1,9 +1,9 @@
 """Set similarity: exact Jaccard joins, MinHash signatures, LSH banding and their error sweeps.
 
 Sets are kept as sorted arrays, one row per set.  Similarity joins never
-compare all pairs: the exact join indexes only each set's rarest prefix
-(Bayardo, Ma and Srikant 2007), and signature joins index bands of
-positions.  Both verify candidates exactly.  Signatures are computed with
+compare all pairs: the exact joins index only the rarest elements of each set
+(Bayardo, Ma and Srikant 2007) or signature, and the approximate one bands of
+positions.  All verify candidates exactly.  Signatures are computed with
 NumPy inside Arrow-batched Pandas UDFs, one set per row.
 """
 
@@ -13,12 +13,13 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmine.functions.hashing import MERSENNE_31, md5_u32
 from sparkmine.operators.util import exact_fraction
+from sparkmine.session import saved
 
 
 def entity_sets(df: DataFrame, id_col: str, elem_col: str) -> DataFrame:
@@ -42,7 +43,6 @@ def jaccard_join(sets: DataFrame, threshold: float = 0.5, id_col: str = "id") ->
         raise ValueError("threshold must be positive")
     long = sets.where(F.col("n") > 0).select(id_col, "n", F.explode("elems").alias("e"))
     freq = long.groupBy("e").agg(F.count(F.lit(1)).alias("f"))
-    from pyspark.sql import Window
     w = Window.partitionBy(id_col).orderBy("f", "e")
     prefix_len = F.col("n") - F.floor((F.col("n") * F.lit(p) + F.lit(q - 1)) / F.lit(q)) + F.lit(1)
     pref = (long.join(freq, "e")
@@ -149,46 +149,69 @@ def lsh_bands(t: int, r: int) -> list[tuple[int, int]]:
     return [(j * r, r) for j in range(t // r)]
 
 
-def pigeonhole_bands(t: int, min_equal: int) -> list[tuple[int, int]]:
-    """Bands such that two signatures equal on ``min_equal`` of ``t`` positions share a whole band.
-
-    With at most ``t - min_equal`` differing positions, ``t - min_equal + 1``
-    disjoint bands cannot all contain one, so banding finds every such pair.
-    """
-    nb = max(1, min(t, t - min_equal + 1))
-    base, extra = divmod(t, nb)
-    out, start = [], 0
-    for j in range(nb):
-        ln = base + (1 if j < extra else 0)
-        out.append((start, ln))
-        start += ln
-    return out
-
-
 def equal_positions(sa: Column, sb: Column) -> Column:
     """Number of positions where two equal-length arrays agree."""
     return F.aggregate(F.zip_with(sa, sb, lambda x, y: F.when(x == y, 1).otherwise(0)),
                        F.lit(0), lambda acc, v: acc + v)
 
 
+# Shared rare positions that make a pair of signatures a candidate.
+SHARED = 8
+
+
+def _rare_positions(sig: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """``(keys, id, place, value)``: the ``n`` positions of each signature whose values the fewest others hold there.
+
+    Values that no other signature holds count among the ``n`` but are left
+    out, since no pair can share them.
+    """
+    cells = sig.select(*keys, "id", F.posexplode("signature").alias("place", "value"))
+    held = cells.groupBy(*keys, "place", "value").agg(F.count(F.lit(1)).alias("held"))
+    rarest = Window.partitionBy(*keys, "id").orderBy("held", "place")
+    return (cells.join(held, [*keys, "place", "value"]).withColumn("nth", F.row_number().over(rarest))
+            .where((F.col("nth") <= n) & (F.col("held") > 1)).select(*keys, "id", "place", "value"))
+
+
+def signature_candidates(sig: DataFrame, t: int, min_equal: int, keys: list[str]) -> DataFrame:
+    """Pairs ``(a, b)`` of signatures that can agree on ``min_equal`` of ``t`` positions.
+
+    A signature is a set of ``t`` cells, its positions with their values.  All
+    cells stand in one order, rarer ones first.  If two sets share ``min_equal``
+    cells, at least ``s`` of these are among the first ``t - min_equal + s`` of
+    both, so only those are joined and pairs with fewer in common are dropped.
+    """
+    shared = min(SHARED, min_equal)
+    rare = _rare_positions(sig, keys, t - min_equal + shared)
+    return (rare.withColumnRenamed("id", "a").join(rare.withColumnRenamed("id", "b"), [*keys, "place", "value"])
+            .where("a < b").groupBy(*keys, "a", "b").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= shared).drop("shared"))
+
+
 def minhash_join(sig: DataFrame, t: int, threshold: float = 0.5, id_col: str = "id",
                  extra_keys: list[str] | None = None) -> DataFrame:
     """Every pair ``a < b`` whose signatures agree on ``k`` positions with ``k / t >= threshold``.
 
-    Exact: candidates come from pigeonhole bands (see ``pigeonhole_bands``)
-    and are verified by counting equal positions.
+    Exact: ``signature_candidates`` misses no pair, and each candidate's equal
+    positions are counted.  Equal signatures are compared once and stand for
+    all of their ids.
     """
     p, q = exact_fraction(threshold)
-    min_equal = max(1, -(-t * p // q))
     keys = extra_keys or []
-    cand = band_candidates(sig, pigeonhole_bands(t, min_equal), id_col, keys).select(*keys, "a", "b")
-    sa = sig.select(*keys, F.col(id_col).alias("a"), F.col("signature").alias("sa"))
-    sb = sig.select(*keys, F.col(id_col).alias("b"), F.col("signature").alias("sb"))
-    k = equal_positions(F.col("sa"), F.col("sb"))
-    return (cand.join(sa, [*keys, "a"]).join(sb, [*keys, "b"])
-            .select(*keys, "a", "b", k.alias("k"))
-            .where(F.col("k") * F.lit(q) >= F.lit(t * p))
-            .select(*keys, "a", "b", (F.col("k") / F.lit(float(t))).alias("estimate")))
+    one = saved(sig.groupBy(*keys, "signature").agg(F.min(id_col).alias("id")), "signatures")
+    members = (sig.select(*keys, "signature", F.col(id_col).alias("member")).join(one, [*keys, "signature"])
+               .select(*keys, "id", "member"))
+    cand = signature_candidates(one, t, max(1, -(-t * p // q)), keys)
+    sa = one.select(*keys, F.col("id").alias("a"), F.col("signature").alias("sa"))
+    sb = one.select(*keys, F.col("id").alias("b"), F.col("signature").alias("sb"))
+    near = (cand.join(sa, [*keys, "a"]).join(sb, [*keys, "b"])
+            .select(*keys, "a", "b", equal_positions(F.col("sa"), F.col("sb")).alias("k"))
+            .where(F.col("k") * F.lit(q) >= F.lit(t * p)))
+    pairs = near.union(one.select(*keys, F.col("id").alias("a"), F.col("id").alias("b"), F.lit(t).alias("k")))
+    x, y = (members.select(*keys, F.col("id").alias(side), F.col("member").alias(f"of_{side}")) for side in "ab")
+    return (pairs.join(x, [*keys, "a"]).join(y, [*keys, "b"])
+            .where((F.col("a") != F.col("b")) | (F.col("of_a") < F.col("of_b")))
+            .select(*keys, F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b"),
+                    (F.col("k") / F.lit(float(t))).alias("estimate")))
 
 
 def all_pairs_by_blocks(items: DataFrame, id_col: str, pair_fn, schema: str | T.StructType,

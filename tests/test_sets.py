@@ -1,6 +1,7 @@
 import itertools
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Row
 
 from sparkmine.functions.hashing import minhash_coefficients
@@ -60,11 +61,27 @@ def test_lsh_equal_sets_collide_in_all_bands(spark):
     assert [(r.a, r.b, r.bands) for r in cand] == [(1, 2, 4)]
 
 
-def test_pigeonhole_bands_cover():
-    for t in (10, 50, 100, 101):
-        for m in (1, t // 2, t):
-            bands = S.pigeonhole_bands(t, m)
-            assert sum(l for _, l in bands) == t and len(bands) == t - m + 1
+def test_signature_join_equals_brute_force(spark):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 6, size=(60, 24))
+    near = base[:40].copy()
+    near[rng.random(near.shape) < 0.45] = 7  # around the threshold of half the positions
+    signatures = np.concatenate([base, near, np.repeat(base[:1], 30, axis=0)]).tolist()
+    df = spark.createDataFrame([(k, s) for k, s in enumerate(signatures)], "id long, signature array<long>")
+    for threshold in (0.5, 0.25, 1.0):
+        want = {}
+        for (a, x), (b, y) in itertools.combinations(enumerate(signatures), 2):
+            k = sum(u == v for u, v in zip(x, y))
+            if k >= threshold * 24:
+                want[(a, b)] = k / 24
+        rows = S.minhash_join(df, 24, threshold).collect()
+        assert len(rows) == len(want) and {(r.a, r.b): r.estimate for r in rows} == want, threshold
+
+
+def test_signature_join_compares_few_pairs(spark, sf001):
+    sig = set_jobs.set_minhash(spark, sf001).withColumnRenamed("user_id", "id")
+    n = sig.count()
+    assert S.signature_candidates(sig, 100, 50, []).count() < n * (n - 1) / 2 / 20
 
 
 def test_shingle_similarity_matches_python(spark):
