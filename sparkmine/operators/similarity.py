@@ -33,8 +33,9 @@ from sparkmine.operators.util import top_k_per_group
 MAX_ITEM_VALUES = 4_000_000
 # Most doubles of one user-by-item score slice held by a task.
 MAX_SLICE_VALUES = 4_000_000
-# Keys multiplied at once inside one block pair.
-KEY_CHUNK = 65_536
+# Bounds of what two blocks multiply at once: 32 MB a matrix, and about 200 MB for the products of less common keys.
+DENSE_KEYS = 2_048
+SPARSE_PRODUCTS = 4_000_000
 
 
 def _topk_rows(scores: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, k: int,
@@ -53,25 +54,50 @@ def _topk_rows(scores: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, k:
 
 
 def _block_products(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(left ids, right ids, dot products)`` of two blocks of sparse rows."""
+    """``(left ids, right ids, dot products)`` of two blocks of sparse rows.
+
+    Keys that many ids of both blocks have are multiplied as dense matrices,
+    ``DENSE_KEYS`` at a time; for the others only the pairs that share a key
+    are multiplied, ``SPARSE_PRODUCTS`` at a time.
+    """
     lid, linv = np.unique(left["id"].to_numpy(), return_inverse=True)
     rid, rinv = np.unique(right["id"].to_numpy(), return_inverse=True)
-    keys, kinv = np.unique(np.concatenate([left["key"].to_numpy(), right["key"].to_numpy()]),
-                           return_inverse=True)
-    lk, rk = kinv[:len(left)], kinv[len(left):]
-    lv, rv = left["value"].to_numpy(), right["value"].to_numpy()
     prod = np.zeros((len(lid), len(rid)))
-    for c0 in range(0, len(keys), KEY_CHUNK):
-        c1 = min(len(keys), c0 + KEY_CHUNK)
-        lm = (lk >= c0) & (lk < c1)
-        rm = (rk >= c0) & (rk < c1)
-        if not lm.any() or not rm.any():
-            continue
-        ld = np.zeros((len(lid), c1 - c0))
-        rd = np.zeros((len(rid), c1 - c0))
-        ld[linv[lm], lk[lm] - c0] = lv[lm]
-        rd[rinv[rm], rk[rm] - c0] = rv[rm]
+    keys = np.intersect1d(left["key"].to_numpy(), right["key"].to_numpy())
+    if not len(keys):
+        return lid, rid, prod
+
+    def by_key(side: pd.DataFrame, inv: np.ndarray) -> tuple[np.ndarray, ...]:
+        own = side["key"].to_numpy()
+        at = np.searchsorted(keys, own)
+        known = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == own)
+        known = known[np.argsort(at[known], kind="stable")]
+        count = np.bincount(at[known], minlength=len(keys))
+        return at[known], inv[known], side["value"].to_numpy()[known], count, np.cumsum(count) - count
+
+    lk, lr, lv, ln, lstart = by_key(left, linv)
+    rk, rr, rv, rn, rstart = by_key(right, rinv)
+    pairs = ln * rn
+    dense = np.flatnonzero(pairs * 16 >= prod.size)
+    for c0 in range(0, len(dense), DENSE_KEYS):
+        column = np.full(len(keys), -1)
+        column[dense[c0:c0 + DENSE_KEYS]] = np.arange(len(dense[c0:c0 + DENSE_KEYS]))
+        ld, rd = (np.zeros((len(ids), column.max() + 1)) for ids in (lid, rid))
+        for d, k, r, v in ((ld, lk, lr, lv), (rd, rk, rr, rv)):
+            here = column[k] >= 0
+            d[r[here], column[k[here]]] = v[here]
         prod += ld @ rd.T
+    pairs[dense] = 0
+    ends = np.cumsum(pairs)
+    k0 = 0
+    while k0 < len(keys) and ends[-1] > (done := ends[k0 - 1] if k0 else 0):
+        k1 = max(k0 + 1, int(np.searchsorted(ends, done + SPARSE_PRODUCTS, side="right")))
+        n = pairs[k0:k1]
+        key = np.repeat(np.arange(k0, k1), n)
+        nth = np.arange(len(key)) - np.repeat(np.cumsum(n) - n, n)
+        i, j = lstart[key] + nth // rn[key], rstart[key] + nth % rn[key]
+        prod += np.bincount(lr[i] * len(rid) + rr[j], lv[i] * rv[j], prod.size).reshape(prod.shape)
+        k0 = k1
     return lid, rid, prod
 
 

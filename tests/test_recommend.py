@@ -2,12 +2,14 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sparkmine.operators import factorization as MF
 from sparkmine.operators import ingest as I
 from sparkmine.operators import recommend as R
+from sparkmine.operators import similarity
 from sparkmine.plans import rec_jobs
 from tests.oracle import assert_same
 
@@ -176,3 +178,20 @@ def test_ingest_rerun_and_batches(spark, data_dir, tmp_out):
     want = sorted(map(tuple, one.collect()))
     assert sorted(map(tuple, again.collect())) == want
     assert sorted(map(tuple, two.collect())) == want
+
+
+def test_block_products_equal_a_dense_product(monkeypatch):
+    monkeypatch.setattr(similarity, "DENSE_KEYS", 2)
+    monkeypatch.setattr(similarity, "SPARSE_PRODUCTS", 5)
+    rng = np.random.default_rng(4)
+    sides = []
+    for ids in (20, 13):
+        full = rng.random((ids, 30)) * (rng.random((ids, 30)) < np.linspace(0, 0.9, 30))
+        row, key = np.nonzero(full)
+        order = rng.permutation(len(row))
+        sides.append((full[np.unique(row)], pd.DataFrame({"id": row, "key": key * 10 ** 12, "value": full[row, key]}).iloc[order]))
+    (a, left), (b, right) = sides
+    lid, rid, products = similarity._block_products(left, right)
+    assert lid.tolist() == sorted(set(left["id"])) and rid.tolist() == sorted(set(right["id"]))
+    np.testing.assert_allclose(products, a @ b.T)
+    assert not similarity._block_products(left, right.assign(key=-1))[2].any()
