@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.session import saved
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a DataFrame whose scan gave fewer partitions than the cluster has cores.
@@ -42,3 +44,19 @@ def exact_fraction(threshold: float) -> tuple[int, int]:
     from fractions import Fraction
     f = Fraction(str(threshold)).limit_denominator(10 ** 6)
     return f.numerator, f.denominator
+
+
+def dense_ids(df: DataFrame, id_col: str, number_col: str) -> DataFrame:
+    """``(id_col, number_col)``: the distinct ids numbered 0, 1, 2 ... in ascending order; null is left out.
+
+    Ids are sorted by range, so no task holds them all; only the partitions'
+    row counts are added up.
+    """
+    ids = saved(df.select(id_col).dropna().distinct().repartitionByRange(id_col).sortWithinPartitions(id_col)
+                .withColumn("_at", F.monotonically_increasing_id()), "ids")
+    part = F.shiftright("_at", 33).alias("_part")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ids.groupBy(part).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+              .select("_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return (ids.select(id_col, "_at", part).join(starts, "_part")
+            .select(id_col, (F.col("_at") + F.col("_shift")).alias(number_col)))

@@ -440,13 +440,14 @@ def factorization_evaluation_job(spark: SparkSession, base_dir: str, seed: int =
     write_table(MF.holdout_split(clean_ratings(spark, base_dir), seed), f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
-    mu, ub, ib, model = MF.fit_factorization(train, rank, max_iter, reg, seed)
+    mu, ub, ib, users, films = MF.fit_factorization(train, rank, max_iter, reg, seed)
     write_table(mu, f"{out}/mean")
     write_table(ub, f"{out}/user_bias")
     write_table(ib, f"{out}/film_bias")
-    model.userFactors.write.mode("overwrite").parquet(f"{out}/user_factors")
-    model.itemFactors.write.mode("overwrite").parquet(f"{out}/film_factors")
-    pred = MF.factorization_predictions(test, mu, ub, ib, model, scale)
+    write_table(users, f"{out}/user_factors")
+    write_table(films, f"{out}/film_factors")
+    pred = MF.factorization_predictions(test, mu, ub, ib, spark.read.parquet(f"{out}/user_factors"),
+                                        spark.read.parquet(f"{out}/film_factors"), scale)
     base = test.select("rating", mu.scalar().alias("prediction"))
     return (MF.rmse(pred).select("test_rows", "rmse")
             .withColumn("baseline_rmse", MF.rmse(base).select("rmse").scalar()))

@@ -7,7 +7,7 @@ Parquet scans keep Catalyst's column pruning and filter pushdown.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,12 +118,17 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     """One point per comma-separated line; every column is a coordinate.
 
-    ``point_id`` is a unique id given by Spark; it is stable for one read of
-    unchanged files.
+    ``point_id`` numbers the lines that are not blank from 0, by file path and
+    place in the file.  It does not depend on how Spark splits the files: each
+    split's lines are counted first, and the counts added up in file order.
     """
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    return lines.select(
-        F.monotonically_increasing_id().alias("point_id"),
+    lines = (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+             .where(F.trim("value") != "").withColumn("at", F.monotonically_increasing_id()))
+    before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (lines.groupBy("file", "start").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+              .select("file", "start", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
+    return lines.join(shifts, ["file", "start"]).select(
+        (F.col("at") + F.col("shift")).alias("point_id"),
         F.transform(F.split(F.trim("value"), r"\s*,\s*"),
                     lambda x: x.try_cast("double")).alias("features"))
 

@@ -10,6 +10,7 @@ from sparkmine.operators import factorization as MF
 from sparkmine.operators import ingest as I
 from sparkmine.operators import recommend as R
 from sparkmine.operators import similarity
+from sparkmine.operators.util import dense_ids
 from sparkmine.plans import rec_jobs
 from tests.oracle import assert_same
 
@@ -195,3 +196,21 @@ def test_block_products_equal_a_dense_product(monkeypatch):
     assert lid.tolist() == sorted(set(left["id"])) and rid.tolist() == sorted(set(right["id"]))
     np.testing.assert_allclose(products, a @ b.T)
     assert not similarity._block_products(left, right.assign(key=-1))[2].any()
+
+
+def test_factorization_takes_ids_of_any_size(spark):
+    small = _small_ratings(spark).withColumn("rating", F.round(F.col("rating")))
+    large = small.select((F.col("user_id") * 10 ** 12 - 5 * 10 ** 12).alias("user_id"), (F.col("movie_id") + 2 ** 40).alias("movie_id"), "rating")
+    fits = []
+    for ratings in (small, large):
+        predictions = MF.factorization_predictions(ratings, *MF.fit_factorization(ratings, rank=3, max_iter=4), scale=None)
+        fits.append([r.prediction for r in predictions.orderBy("user_id", "movie_id").collect()])
+    np.testing.assert_allclose(*fits, rtol=1e-4)
+    actual = [r.rating for r in small.orderBy("user_id", "movie_id").collect()]
+    assert np.sqrt(np.mean((np.array(fits[1]) - actual) ** 2)) < 0.8 * np.std(actual)
+
+
+def test_dense_ids_are_ranks(spark):
+    ids = [7, -3, 2 ** 60, 7, None, 0]
+    found = dense_ids(spark.createDataFrame([(i,) for i in ids], "id long"), "id", "n").collect()
+    assert sorted(map(tuple, found)) == [(-3, 0), (0, 1), (7, 2), (2 ** 60, 3)]
