@@ -116,17 +116,19 @@ def _seq_sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 
 def _round_best(points: DataFrame, centers: list[list[float]], mode: str, round_no: int,
-                seed: int) -> dict | None:
+                seed: int,
+                weight: str | None = None) -> dict | None:
     """The winning point of one seeding round, as ``{point_id, d, features}``.
 
     Each task computes every point's distance to the chosen centers (broadcast)
     and returns only its own best candidate, so one row per task reaches the
     driver.  ``mode`` is ``far`` (largest distance, ties to the lowest id) or
     ``race`` (smallest ``-ln(u)/d`` over points with ``d > 0``; ``u`` is the
-    seeded draw of the round, computed in the JVM).
+    seeded draw of the round, computed in the JVM), with ``d`` times the
+    column ``weight`` if one is named.
     """
     bc = points.sparkSession.sparkContext.broadcast(np.array(centers, dtype=np.float64))
-    src = points.select("point_id", "features")
+    src = points.select("point_id", "features", (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("w"))
     if mode == "race":
         src = src.withColumn("u", uniform(seed, F.lit(round_no), F.col("point_id")))
     else:
@@ -146,7 +148,7 @@ def _round_best(points: DataFrame, centers: list[list[float]], mode: str, round_
                 ok = np.ones(len(d), dtype=bool)
             else:
                 ok = d > 0
-                key = np.where(ok, -np.log(pdf["u"].to_numpy()) / np.where(ok, d, 1.0), np.inf)
+                key = np.where(ok, -np.log(pdf["u"].to_numpy()) / np.where(ok, d * pdf["w"].to_numpy(), 1.0), np.inf)
             if not ok.any():
                 continue
             idx = np.flatnonzero(ok)
@@ -195,7 +197,7 @@ def kcenter(points: DataFrame, k: int = 10, first: int | None = None) -> list[di
     return chosen
 
 
-def kmeanspp(points: DataFrame, k: int = 10, seed: int = 42) -> list[dict]:
+def kmeanspp(points: DataFrame, k: int = 10, seed: int = 42, weight: str | None = None) -> list[dict]:
     """k-means++ seeding; returns ``[{center_no, point_id, chosen_dist, features}]``.
 
     The first center is the point with the lowest seeded uniform draw.  Round
@@ -204,8 +206,11 @@ def kmeanspp(points: DataFrame, k: int = 10, seed: int = 42) -> list[dict]:
     chosen centers: an exponential race that picks each point with
     probability ``d / sum(d)``.  Points at distance 0 never win, so no two
     identical vectors become centers; seeding stops when all are at 0.
+    With a column ``weight`` (positive), a point counts as so many.
     """
     u0 = uniform(seed, F.lit(0), F.col("point_id"))
+    if weight:
+        u0 = -F.log(u0) / F.col(weight)
     start = _pick(points.select("point_id", "features", u0.alias("u")),
                   [F.col("u"), F.col("point_id")])
     if start is None:
@@ -213,7 +218,7 @@ def kmeanspp(points: DataFrame, k: int = 10, seed: int = 42) -> list[dict]:
     chosen = [{"center_no": 1, "point_id": start["point_id"], "chosen_dist": None,
                "features": list(start["features"])}]
     while len(chosen) < k:
-        nxt = _round_best(points, [c["features"] for c in chosen], "race", len(chosen), seed)
+        nxt = _round_best(points, [c["features"] for c in chosen], "race", len(chosen), seed, weight)
         if nxt is None:
             break
         chosen.append({"center_no": len(chosen) + 1, "point_id": nxt["point_id"],
@@ -221,6 +226,51 @@ def kmeanspp(points: DataFrame, k: int = 10, seed: int = 42) -> list[dict]:
     return chosen
 
 
+def _cluster_sums(points: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """Per center a row of its points' number, summed distance and summed coordinates.
+
+    Each task adds up its own points, and Spark adds up the tasks, so the
+    driver gets one number per center and coordinate.
+    """
+    bc = points.sparkSession.sparkContext.broadcast(centers)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(bc.value), bc.value.shape[1] + 2))
+        for pdf in batches:
+            if len(pdf):
+                x = np.vstack(pdf["features"].to_numpy())
+                d = np.column_stack([_seq_sq_dist(x, c) for c in bc.value])
+                own = np.round(d, 9).argmin(axis=1)
+                np.add.at(total, own, np.column_stack([np.ones(len(x)), d[np.arange(len(x)), own], x]))
+        yield pd.DataFrame({"center": np.arange(len(total)), "sums": total.tolist()})
+
+    rows = (points.select("features").mapInPandas(run, "center int, sums array<double>")
+            .select("center", F.posexplode("sums").alias("place", "part"))
+            .groupBy("center", "place").agg(F.sum("part").alias("total")).collect())
+    out = np.zeros((len(centers), centers.shape[1] + 2))
+    for r in rows:
+        out[r["center"], r["place"]] = r["total"]
+    return out
+
+
+def kmeans(points: DataFrame, centers: list[list[float]], tolerance: float = 1e-4) -> list[list[float]]:
+    """Move ``centers`` to the means of their nearest points until that no longer helps.
+
+    Ties go to the earlier center; a center without points stays.  The result
+    are the first centers whose mean squared distance another round would
+    lower by no more than ``tolerance`` of itself.
+    """
+    now, before, held = np.array(centers, dtype=np.float64), None, np.inf
+    while len(now):
+        sums = _cluster_sums(points, now)
+        objective = sums[:, 1].sum() / max(1.0, sums[:, 0].sum())
+        if before is not None and held - objective <= tolerance * held:
+            return before.tolist()
+        before, held = now, objective
+        now = np.where(sums[:, :1] > 0, sums[:, 2:] / np.maximum(sums[:, :1], 1), now)
+    return []
+
+
 def centers_frame(points: DataFrame, chosen: list[dict]) -> DataFrame:
     """``(center_no, point_id, chosen_dist)`` of a seeding, read back from the points.
 

@@ -215,3 +215,48 @@ def cluster_assignment_job(spark: SparkSession, base_dir: str, k: int = 10, seed
                                            F.avg("dist").alias("mean_dist"))
     write_table(sizes, f"{out}/cluster_sizes")
     return table
+
+
+def kmeans_job(spark: SparkSession, base_dir: str, k: int = 10, seed: int = DEFAULT_SEED,
+               output_dir: str | None = None) -> DataFrame:
+    """Cluster all points by k-means from k-means++ seeds; write the assignment ``(point_id, cluster_no)``.
+
+    Returns ``(cluster_no, center, n, mean_dist)``, one row per settled center.
+    """
+    pts = clean_points(spark, base_dir)
+    centers = list(enumerate(C.kmeans(pts, [c["features"] for c in C.kmeanspp(pts, k, seed)]), 1))
+    out = output_dir or scratch_path(spark, "kmeans")
+    found = spark.createDataFrame(centers, "cluster_no int, center array<double>")
+    if not centers:
+        return found.select("*", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("mean_dist"))
+    write_table(C.assign(pts, centers).select("point_id", F.col("center_id").cast("int").alias("cluster_no"), "dist"), f"{out}/assignment")
+    sizes = (spark.read.parquet(f"{out}/assignment").groupBy("cluster_no")
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("dist").alias("mean_dist")))
+    return (found.join(sizes, "cluster_no", "left")
+            .select("cluster_no", "center", F.coalesce("n", F.lit(0)).alias("n"), "mean_dist"))
+
+
+def coreset_kmeans_objective(spark: SparkSession, base_dir: str, k: int = 10, coreset_size: int = 20,
+                             seed: int = DEFAULT_SEED) -> DataFrame:
+    """k-means++ on a farthest-first coreset, with and without weighing each coreset point by the points near it.
+
+    One row per coreset point with its weight, its place in either draw, and
+    the mean squared distance of all points to each draw.
+    """
+    pts = clean_points(spark, base_dir)
+    core = C.kcenter(pts, coreset_size)
+    schema = ("coreset_no int, point_id bigint, weight bigint, weighted_no int, unweighted_no int, "
+              "weighted_objective double, unweighted_objective double")
+    if not core:
+        return spark.createDataFrame([], schema)
+    near = C.assign(pts, [(c["point_id"], c["features"]) for c in core])
+    weights = {r["center_id"]: r["count"] for r in near.groupBy("center_id").count().collect()}
+    points = spark.createDataFrame([(c["point_id"], c["features"], weights[c["point_id"]]) for c in core if c["point_id"] in weights],
+                                   "point_id bigint, features array<double>, weight bigint")
+    places, objectives = [], []
+    for weight in ("weight", None):
+        drawn = C.kmeanspp(points, k, seed, weight)
+        places.append({c["point_id"]: c["center_no"] for c in drawn})
+        objectives.append(C.objective(pts, [(c["point_id"], c["features"]) for c in drawn]).first()["objective"])
+    return spark.createDataFrame([(c["center_no"], c["point_id"], weights.get(c["point_id"], 0), *(p.get(c["point_id"]) for p in places), *objectives)
+                                  for c in core], schema)

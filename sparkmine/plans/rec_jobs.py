@@ -252,6 +252,16 @@ REWARDS_SQL = f"""
 SELECT movie_id, count(*) AS n, avg(rating) AS reward FROM ({CLEAN_RATINGS_SQL}) GROUP BY movie_id
 """
 
+# Ratings, raters, films, mean rating and share of the year's ratings per genre and calendar year.
+GENRE_TRENDS_SQL = f"""
+WITH r AS (SELECT *, CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS year FROM ({CLEAN_RATINGS_SQL}) WHERE ts IS NOT NULL),
+y AS (SELECT year, count(*) AS total FROM r GROUP BY year),
+g AS (SELECT movie_id, unnest(tags) AS genre FROM ({CATALOGUE_SQL}))
+SELECT genre, year, count(*) AS ratings, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS films,
+       avg(rating) AS mean_rating, count(*) / any_value(total) AS share
+FROM r JOIN g USING (movie_id) JOIN y USING (year) GROUP BY genre, year
+"""
+
 
 def _movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "movies")
@@ -506,3 +516,19 @@ def svd_recommendation_job(spark: SparkSession, base_dir: str, k: int = 20, top_
     top = MF.svd_recommendations(ratings, sigma, user, film, top_n)
     return (top.join(_movies(spark, base_dir).select("movie_id", "title"), "movie_id", "left")
             .select("user_id", "rank", "movie_id", "title", "score"))
+
+
+def genre_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audience of every genre per calendar year (UTC): ratings, raters, films, mean rating and share of the year's ratings.
+
+    A rating counts once for each genre of its film; ratings without a time are left out.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86400).cast("int"))
+    dated = clean_ratings(spark, base_dir).where("ts is not null").select("user_id", "movie_id", "rating", F.year(day).alias("year"))
+    totals = dated.groupBy("year").agg(F.count(F.lit(1)).alias("total"))
+    genres = _movies(spark, base_dir).select("movie_id", F.explode(I.genre_tags(F.col("genres"))).alias("genre"))
+    return (dated.join(genres, "movie_id").groupBy("genre", "year")
+            .agg(F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"),
+                 F.count_distinct("movie_id").alias("films"), F.avg("rating").alias("mean_rating"))
+            .join(totals, "year")
+            .select("genre", "year", "ratings", "users", "films", "mean_rating", (F.col("ratings") / F.col("total")).alias("share")))

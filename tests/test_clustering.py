@@ -112,3 +112,36 @@ def test_seedings_match_sql(spark, sf001):
     assert_same(cluster_jobs.kcenter(spark, sf001), cluster_jobs.KCENTER_SQL, sf001)
     assert_same(cluster_jobs.kmeanspp(spark, sf001), cluster_jobs.KMEANSPP_SQL, sf001)
     assert_same(cluster_jobs.clustering_comparison_job(spark, sf001), cluster_jobs.COMPARISON_SQL, sf001)
+
+
+def test_kmeans_settles_at_the_means(spark):
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.normal(m, 0.1, (40, 2)) for m in ((0, 0), (5, 5), (0, 5))])
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "point_id long, features array<double>")
+    centers = C.kmeans(points, [x[0].tolist(), x[45].tolist(), x[50].tolist(), [99.0, 99.0]])
+    assert centers[3] == [99.0, 99.0]  # no point is near it
+
+    def step(cs):
+        d = ((x[:, None] - np.array(cs)) ** 2).sum(-1)
+        return d.min(1).mean(), [x[d.argmin(1) == k].mean(0) if (d.argmin(1) == k).any() else c for k, c in enumerate(cs)]
+
+    objective, moved = step(centers)
+    assert objective - step(moved)[0] <= 1e-4 * objective < 1e-4 * step([x[0], x[45], x[50]])[0]
+    assert C.kmeans(points.limit(0), []) == []
+
+
+def test_kmeans_jobs_keep_their_laws(spark, sf001):
+    clusters = cluster_jobs.kmeans_job(spark, sf001).orderBy("cluster_no").collect()
+    points = cluster_jobs.clean_points(spark, sf001)
+    assert [c.cluster_no for c in clusters] == list(range(1, len(clusters) + 1))
+    found = C.objective(points, [(c.cluster_no, c.center) for c in clusters]).first()
+    seeds = [(c["point_id"], c["features"]) for c in C.kmeanspp(points)]
+    assert sum(c.n for c in clusters) == found.n
+    assert math.isclose(sum(c.n * c.mean_dist for c in clusters if c.n) / found.n, found.objective, rel_tol=1e-9)
+    assert found.objective <= C.objective(points, seeds).first().objective
+
+    core = cluster_jobs.coreset_kmeans_objective(spark, sf001).collect()
+    assert sum(r.weight for r in core) == found.n
+    for place in ("weighted_no", "unweighted_no"):
+        assert sorted(r[place] for r in core if r[place]) == list(range(1, 11))
+    assert core == cluster_jobs.coreset_kmeans_objective(spark, sf001).collect()

@@ -214,3 +214,11 @@ def test_dense_ids_are_ranks(spark):
     ids = [7, -3, 2 ** 60, 7, None, 0]
     found = dense_ids(spark.createDataFrame([(i,) for i in ids], "id long"), "id", "n").collect()
     assert sorted(map(tuple, found)) == [(-3, 0), (0, 1), (7, 2), (2 ** 60, 3)]
+
+
+def test_genre_trends_match_sql(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")  # years are UTC in any session
+    try:
+        assert_same(rec_jobs.genre_trends_job(spark, sf001), rec_jobs.GENRE_TRENDS_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -47,3 +47,15 @@ def test_term_weights_sum(spark):
     w = tf.tfidf(books, "book_id", search_terms("text"), "search")
     tf_sums = {r[0]: r[1] for r in w.groupBy("book_id").sum("tf").collect()}
     assert all(abs(v - 1) < 1e-12 for v in tf_sums.values()) and 3 not in tf_sums
+
+
+def test_phrase_search(spark, sf001):
+    assert assert_same(search_jobs.phrase_search_job(spark, sf001), search_jobs.PHRASE_SEARCH_SQL, sf001) > 0
+
+
+def test_phrases_overlap_and_need_every_repeat(spark):
+    texts = spark.createDataFrame([(1, "red red red fox"), (2, "red fox red"), (3, "blue")], "book_id long, text string")
+    phrases = spark.createDataFrame([(["red", "red"],), (["red", "fox"],), (["red", "owl"],), (["blue"],)], "terms array<string>")
+    found = tf.phrase_hits(tf.search_index(texts), phrases).collect()
+    assert sorted((*r.terms, r.book_id, r.hits, r.first_pos) for r in found) == [
+        ("blue", 3, 1, 0), ("red", "fox", 1, 1, 2), ("red", "fox", 2, 1, 0), ("red", "red", 1, 2, 0)]
