@@ -97,10 +97,11 @@ def spelling_variants(vocabulary: DataFrame, ratio: int = 10) -> DataFrame:
     occurs ``ratio`` times as often or more.  ``root`` follows the forms to the
     last one.  A word without a form is its own root.  Null and empty words have no others near them.
     """
+    vocabulary = saved(vocabulary.select("word", F.col("n").cast("long").alias("n")), "vocabulary")
     best = F.min(F.struct((-F.col("other_n")).alias("less"), "other"))
     near = near_words(vocabulary.where("word <> ''")).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     enough = -F.col("best.less") >= ratio * F.col("n")
-    known = saved(vocabulary.select("word", F.col("n").cast("long").alias("n")).join(near, "word", "left")
+    known = saved(vocabulary.join(near, "word", "left")
                   .select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                           F.when(enough, F.col("best.other")).alias("form"), F.when(enough, -F.col("best.less")).alias("form_n")), "forms")
     roots = known.where("form is not null").select("word", F.col("form").alias("root"))
