@@ -24,9 +24,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs
-    whole = docs.select("text", "lang", F.struct(*docs.columns).alias("doc"))
-    found = identify_languages(whole, F.col("lang").isNotNull(), id_col="doc")
-    return found.where(F.col("lang_pred") != UNKNOWN).select("id.*")
+    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text", "lang")
+    unknown = saved(identify_languages(keyed, F.col("lang").isNotNull(), id_col="key")
+                    .where(F.col("lang_pred") == UNKNOWN).select(F.col("id").alias("key")).distinct(), "unknown")
+    return (docs.select(row_key("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("doc"))
+            .join(unknown, "key", "left_anti").select("doc.*"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
