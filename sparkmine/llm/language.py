@@ -22,7 +22,7 @@ from sparkmine.llm.words import slices, words_of
 
 UNKNOWN = "und"
 #: Texts are scored so many bytes at a time, each distinct word once.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 19
 LONGEST = 48
 #: Chance of a byte that no piece covers.
 UNCOVERED = 1e-6
