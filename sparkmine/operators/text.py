@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.text import strip_punctuation, whitespace_tokens
+from sparkmine.session import saved
 
 
 def tokens(lines: DataFrame, text_col: str = "value") -> DataFrame:
@@ -28,6 +29,36 @@ def word_count(lines: DataFrame, text_col: str = "value",
     return t.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def collocations(lines: DataFrame, text_col: str = "value", min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """Neighbouring words of a line that meet clearly more often than chance explains.
+
+    Words are tokens without punctuation, in lower case.  ``n`` counts the
+    places of a pair, ``n_a`` and ``n_b`` the pairs that begin with its first
+    and end with its second word.  ``score`` is the log-likelihood ratio of that
+    two-by-two table; 10.83 corresponds to a chance of one in a thousand.
+    Pairs are counted before anything is joined, so a common word
+    costs one row per distinct partner.
+    """
+    words = F.filter(F.transform(whitespace_tokens(text_col), lambda t: F.lower(strip_punctuation(t))), lambda t: t != "")
+    ordered = lines.select(words.alias("w")).where(F.size("w") > 1)
+    pairs = ordered.select(F.explode(F.arrays_zip(F.slice("w", 1, F.size("w") - 1).alias("a"),
+                                                  F.slice("w", 2, F.size("w") - 1).alias("b"))).alias("p"))
+    counts = saved(pairs.groupBy(F.col("p.a").alias("word_a"), F.col("p.b").alias("word_b")).agg(F.count(F.lit(1)).alias("n")), "pairs")
+    total = counts.agg(F.sum("n").cast("double")).scalar()
+    seen = (counts.where(F.col("n") >= min_count)
+            .join(counts.groupBy("word_a").agg(F.sum("n").alias("n_a")), "word_a")
+            .join(counts.groupBy("word_b").agg(F.sum("n").alias("n_b")), "word_b").withColumn("all", total))
+
+    def cell(observed: str, row: str, column: str) -> F.Column:
+        seen_there = F.expr(observed).cast("double")
+        return F.when(seen_there > 0, seen_there * F.log(seen_there * F.col("all") / (F.expr(row).cast("double") * F.expr(column)))).otherwise(0.0)
+
+    score = 2 * (cell("n", "n_a", "n_b") + cell("n_a - n", "n_a", "all - n_b") + cell("n_b - n", "all - n_a", "n_b")
+                 + cell("all - n_a - n_b + n", "all - n_a", "all - n_b"))
+    return (seen.where(F.col("n") > F.col("n_a").cast("double") * F.col("n_b") / F.col("all")).withColumn("score", score)
+            .where(F.col("score") >= min_score).select("word_a", "word_b", "n", "n_a", "n_b", "score"))
+
+
 HEADER_LABELS = {
     "title": "Title",
     "release_date": "Release Date",

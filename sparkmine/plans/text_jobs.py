@@ -27,6 +27,20 @@ WHERE word <> ''
 GROUP BY word
 """
 
+# Neighbouring words that meet more often than chance explains, by log-likelihood ratio.
+COLLOCATIONS_SQL = r"""
+WITH l AS (SELECT list_filter(list_transform(regexp_extract_all(value, '[^ \t\n\r\f]+'),
+                  lambda t: lower(regexp_replace(t, '\p{P}', '', 'g'))), lambda t: t <> '') AS w FROM text_lines),
+p AS (SELECT w[i] AS word_a, w[i + 1] AS word_b FROM (SELECT w, unnest(range(1, len(w))) AS i FROM l)),
+c AS (SELECT word_a, word_b, count(*) AS n FROM p GROUP BY ALL),
+t AS (SELECT word_a, word_b, n, CAST(sum(n) OVER (PARTITION BY word_a) AS BIGINT) AS n_a,
+             CAST(sum(n) OVER (PARTITION BY word_b) AS BIGINT) AS n_b, CAST(sum(n) OVER () AS DOUBLE) AS m FROM c),
+s AS (SELECT *, 2 * list_sum(list_transform([[n, n_a, n_b], [n_a - n, n_a, m - n_b], [n_b - n, m - n_a, n_b],
+                                             [m - n_a - n_b + n, m - n_a, m - n_b]],
+                             lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] * m / (x[2] * x[3])) ELSE 0 END)) AS score FROM t)
+SELECT word_a, word_b, n, n_a, n_b, score FROM s WHERE n >= 5 AND n > n_a * n_b / m AND score >= 10.83
+"""
+
 _FIELD_SQL = r"""nullif(regexp_replace(regexp_extract(text, '(?m)^{label}:[ \t]*([^\n]*)', 1), '\s+$', ''), '')"""
 
 # Header fields of every book.
@@ -73,6 +87,11 @@ def word_count_stripped(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.word_count(_lines(spark, base_dir), strip_punct=True)
 
 
+def collocation_job(spark: SparkSession, base_dir: str, min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """Word pairs that stand side by side in ``text_lines`` clearly more often than chance explains."""
+    return ops.collocations(_lines(spark, base_dir), min_count=min_count, min_score=min_score)
+
+
 def _read_lines_any(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select("value")

@@ -83,3 +83,13 @@ def test_author_year_patterns(spark):
     legacy = {r.work_id: r.author for r in
               ops.author_year(works, author_pattern=ops.LEGACY_AUTHOR_PATTERN).collect()}
     assert legacy[1] == "by F. Scott Fitzgerald"
+
+
+def test_collocations_match_sql(spark, sf001):
+    assert_same(text_jobs.collocation_job(spark, sf001), text_jobs.COLLOCATIONS_SQL, sf001)
+
+
+def test_neighbouring_words_skip_dropped_tokens_but_not_lines(spark):
+    from sparkmine.operators.text import collocations
+    lines = spark.createDataFrame([("New - York!",)] * 5 + [("york new",), (None,), ("",), ("new",), ("york",)] + [(f"a{i} b{i}",) for i in range(50)], "value string")
+    assert [tuple(r)[:5] for r in collocations(lines).collect()] == [("new", "york", 5, 5, 5)]
