@@ -191,3 +191,77 @@ def connected_components(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFr
                       .where("u <> v").distinct(), "links")
     lowest = groups.groupBy("group").agg(F.min("node").alias("group_id"))
     return groups.join(lowest, "group").select("node", "group_id")
+
+
+def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The distinct nodes that links ``(src, dst)`` lead to from ``seeds`` (a column ``node``), these included.
+
+    Each step follows the links of the nodes found last, so every link is
+    used once; the steps are as many as the longest of the shortest paths.
+    """
+    last = known = saved(seeds.select("node").distinct(), "reached")
+    steps = 0
+    while not last.isEmpty():
+        last = saved(last.join(edges, F.col("node") == F.col("src")).select(F.col("dst").alias("node")).distinct()
+                     .join(known, "node", "left_anti"), "reached")
+        known = known.union(last)
+        steps += 1
+        if steps % 16 == 0:  # keeps the plan short on long paths
+            known = saved(known, "reached")
+    return known
+
+
+def strong_groups(edges: DataFrame) -> DataFrame:
+    """``(node, group_id, group_size)``: nodes that reach each other along directed links, named by the lowest.
+
+    The nodes are split again and again.  In each part one well-linked node is
+    taken: what it reaches and is reached by is its group, and every other
+    group lies wholly among the nodes reached, those reaching it, or the
+    rest.  These become the parts of the next turn, all worked on at once.
+    Nodes without a link in or out within their part are groups of their own.
+    """
+    nodes = saved(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "nodes")
+    links = saved(edges.select("src", "dst").where("src <> dst").distinct(), "links")
+    parts = nodes.withColumn("part", F.lit(0).cast("long"))
+    found = None
+    while not links.isEmpty():
+        ways = lambda end: links.groupBy(F.col(end).alias("node")).agg(F.count(F.lit(1)).alias(end))
+        active = saved(parts.join(ways("src"), "node").join(ways("dst"), "node")
+                       .select("node", "part", F.least("src", "dst").alias("ways")), "active")
+        links = saved(links.join(active.select(F.col("node").alias("src")), "src", "left_semi")
+                      .join(active.select(F.col("node").alias("dst")), "dst", "left_semi").select("src", "dst"), "links")
+        chosen = saved(active.groupBy("part").agg(F.max(F.struct("ways", "node"))["node"].alias("node")), "chosen")
+        ahead = reachable(links, chosen).withColumn("ahead", F.lit(True))
+        behind = reachable(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), chosen).withColumn("behind", F.lit(True))
+        sides = saved(active.join(ahead, "node", "left").join(behind, "node", "left"), "sides")
+        group = (sides.where("ahead and behind").select("node", "part")
+                 .join(chosen.select("part", F.col("node").alias("root")), "part").select("node", "root"))
+        found = group if found is None else found.union(group)
+        parts = saved(sides.where("ahead is null or behind is null")
+                      .select("node", F.xxhash64("part", F.col("ahead").isNull(), F.col("behind").isNull()).alias("part")), "parts")
+        links = saved(links.join(parts.toDF("src", "a"), "src").join(parts.toDF("dst", "b"), "dst").where("a = b").select("src", "dst"), "links")
+    named = nodes.withColumn("root", F.col("node")) if found is None else (
+        nodes.join(found, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+    groups = named.groupBy("root").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return named.join(groups, "root").select("node", "group_id", "group_size")
+
+
+def link_structure(edges: DataFrame) -> DataFrame:
+    """``(node, group_id, group_size, region)``: strongly connected groups, and where they stand to the largest.
+
+    ``region`` is ``core`` for the largest group (ties: lowest id), ``in`` for nodes
+    that lead to it, ``out`` for nodes that it leads to, ``side`` for nodes joined
+    to it only when directions are ignored, and ``apart`` for all others.
+    """
+    groups = saved(strong_groups(edges), "groups")
+    largest = groups.orderBy(F.desc("group_size"), "group_id").limit(1).select("group_id")
+    core = saved(groups.join(largest, "group_id", "left_semi").select("node"), "core")
+    links = saved(edges.select("src", "dst").where("src <> dst").distinct(), "links")
+    out = reachable(links, core).withColumn("out", F.lit(True))
+    into = reachable(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), core).withColumn("into", F.lit(True))
+    joined = saved(connected_components(links, "src", "dst"), "joined")
+    near = joined.join(joined.join(core, "node", "left_semi").select("group_id").distinct(), "group_id", "left_semi").select("node", F.lit(True).alias("near"))
+    region = (F.when(F.col("into") & F.col("out"), "core").when(F.col("into"), "in").when(F.col("out"), "out")
+              .when(F.col("near"), "side").otherwise("apart"))
+    return (groups.join(out, "node", "left").join(into, "node", "left").join(near, "node", "left")
+            .select("node", "group_id", "group_size", region.alias("region")))

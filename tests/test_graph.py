@@ -54,3 +54,20 @@ def test_comment_lines_make_no_edge(spark, tmp_out):
     with open(f"{tmp_out}/edges.txt", "w") as file:
         file.write("# Nodes: 100 Edges: 950\n1\t2\n1 2\n 3  4 \n5\n6 7 8\n")
     assert sorted(tuple(r) for r in read_edges(spark, f"{tmp_out}/edges.txt").collect()) == [(1, 2), (3, 4)]
+
+
+def test_link_structure_matches_sql(spark, sf001):
+    assert_same(graph_jobs.link_structure_job(spark, sf001), graph_jobs.LINK_STRUCTURE_SQL, sf001)
+
+
+def test_regions_around_the_core(spark):
+    # made-up links: core 10-11-12, a chain into it, a smaller group after it, a side branch, a loop and a pair apart
+    links = [(10, 11), (11, 12), (12, 10), (12, 10), (1, 2), (2, 3), (3, 10), (12, 20), (20, 21), (21, 20), (1, 30), (40, 40), (50, 51)]
+    frame = lambda rows: spark.createDataFrame(rows, "src long, dst long")
+    got = {r.node: tuple(r)[1:] for r in g.link_structure(frame(links)).collect()}
+    assert got == {**{n: (10, 3, "core") for n in (10, 11, 12)}, **{n: (n, 1, "in") for n in (1, 2, 3)},
+                   **{n: (20, 2, "out") for n in (20, 21)}, 30: (30, 1, "side"), **{n: (n, 1, "apart") for n in (40, 50, 51)}}
+    swapped = {r.node: tuple(r)[1:] for r in g.link_structure(frame([(b, a) for a, b in links])).collect()}
+    turn = {"in": "out", "out": "in"}
+    assert swapped == {n: (i, size, turn.get(region, region)) for n, (i, size, region) in got.items()}
+    assert g.link_structure(frame([])).isEmpty()
