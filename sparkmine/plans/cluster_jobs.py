@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.hashing import uniform, uniform_sql
 from sparkmine.operators import clustering as C
+from sparkmine.operators.spam import held_out_scores, train_filter, with_folds
 from sparkmine.operators.util import spread
-from sparkmine.session import scratch_path
+from sparkmine.session import saved, scratch_path
 from sparkmine.sources.sinks import write_table
 from sparkmine.sources.tables import read_table
 
@@ -260,3 +261,25 @@ def coreset_kmeans_objective(spark: SparkSession, base_dir: str, k: int = 10, co
         objectives.append(C.objective(pts, [(c["point_id"], c["features"]) for c in drawn]).first()["objective"])
     return spark.createDataFrame([(c["center_no"], c["point_id"], weights.get(c["point_id"], 0), *(p.get(c["point_id"]) for p in places), *objectives)
                                   for c in core], schema)
+
+
+def spam_filter_job(spark: SparkSession, base_dir: str, folds: int = 5, seed: int = DEFAULT_SEED,
+                    output_dir: str | None = None) -> DataFrame:
+    """The chance of spam of every flagged e-mail, by a model that has seen neither it nor a copy of it.
+
+    The last value of a point is its spam flag, the others are the inputs.  The
+    model trained on all points is written to ``model`` below the output
+    folder, the counts of right and wrong verdicts to ``verdicts``.
+    """
+    out = output_dir or scratch_path(spark, "spam-filter")
+    clean, _ = C.split_points(read_table(spark, base_dir, "points"), POINT_WIDTH)
+    flag = F.col("features")[POINT_WIDTH - 1]
+    messages = saved(with_folds(clean.where(flag.isin(0.0, 1.0))
+                                .select("point_id", F.slice("features", 1, POINT_WIDTH - 1).alias("inputs"), (flag == 1).alias("is_spam")),
+                                folds, seed), "messages")
+    scores = saved(held_out_scores(messages).select("point_id", "fold", "is_spam", "probability"), "scores")
+    model = train_filter(messages)
+    if model is not None:
+        model.write().overwrite().save(f"{out}/model")
+    write_table(scores.groupBy("is_spam", (F.col("probability") >= 0.5).alias("judged_spam")).count(), f"{out}/verdicts")
+    return scores

@@ -11,6 +11,7 @@ from sparkmine.operators import ingest as I
 from sparkmine.functions.hashing import uniform_sql
 from sparkmine.functions.stopwords import SPARK_ENGLISH_STOP_WORDS, sql_list
 from sparkmine.operators import recommend as R
+from sparkmine.operators.rules import liked_together
 from sparkmine.session import scratch_path
 from sparkmine.sources.sinks import write_table
 from sparkmine.sources.tables import read_table
@@ -532,3 +533,9 @@ def genre_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("movie_id").alias("films"), F.avg("rating").alias("mean_rating"))
             .join(totals, "year")
             .select("genre", "year", "ratings", "users", "films", "mean_rating", (F.col("ratings") / F.col("total")).alias("share")))
+
+
+def film_rules_job(spark: SparkSession, base_dir: str, like_threshold: float = 4.0, min_users: int = 10,
+                   min_percent: int = 2) -> DataFrame:
+    """Sets of films that many users like together, and the rules "who likes these also likes that"."""
+    return liked_together(clean_ratings(spark, base_dir), like_threshold, min_users, min_percent)

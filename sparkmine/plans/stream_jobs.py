@@ -15,6 +15,16 @@ from sparkmine.sources.tables import read_table
 from sparkmine.streaming import jobs as S
 from sparkmine.streaming.generations import GenerationTable
 
+# The ten films with most raters of every week from Monday on.
+FILM_CHARTS_SQL = """
+WITH g AS (SELECT DISTINCT CAST(date_trunc('week', make_timestamp(ts * 1000000)) AS DATE) AS week, movie_id, user_id FROM ratings
+           WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+             AND movie_id IN (SELECT movie_id FROM movies) AND ts IS NOT NULL),
+c AS (SELECT week, movie_id, count(*) AS raters FROM g GROUP BY ALL)
+SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY raters DESC, movie_id) AS INTEGER) AS position, movie_id, raters
+FROM c QUALIFY position <= 10
+"""
+
 
 def _table_files(base_dir: str, name: str) -> str:
     """A pattern for a table stored as one file or as a folder; a stream takes a plain path for folders only."""
@@ -58,3 +68,17 @@ def bandit_reward_stream(spark: SparkSession, base_dir: str, state_dir: str | No
     table = run_ratings_stream(spark, _table_files(base_dir, "ratings"), read_table(spark, base_dir, "movies"), state,
                                with_rewards=True)
     return table.read().select("movie_id", "n", "reward")
+
+
+def run_film_charts(spark: SparkSession, source_dir: str, movies: DataFrame, state_dir: str, top_n: int = 10,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume the rating files under ``source_dir``; return the weekly charts as they then stand."""
+    ratings = S.read_stream(spark, source_dir, "ratings", max_files_per_trigger=max_files_per_trigger)
+    S.start_film_charts(ratings, movies, f"{state_dir}/tables", f"{state_dir}/checkpoint", top_n).awaitTermination()
+    return GenerationTable(spark, f"{state_dir}/tables/charts").read()
+
+
+def film_charts_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The ten most rated films of every week, kept from ``ratings`` read as a stream."""
+    state = state_dir or scratch_path(spark, "stream-charts")
+    return run_film_charts(spark, _table_files(base_dir, "ratings"), read_table(spark, base_dir, "movies"), state)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import ingest as I
 from sparkmine.operators.text import word_count
+from sparkmine.operators.util import top_k_per_group
 from sparkmine.sources.tables import SCHEMAS
 from sparkmine.streaming.generations import GenerationTable
 
@@ -93,3 +94,39 @@ def start_ratings_upsert(ratings: DataFrame, movies: DataFrame, root: str, check
 
     return (ratings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def charts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, movies: DataFrame, root: str,
+                 charts: GenerationTable, top_n: int = 10) -> None:
+    """Add one batch of raw ratings to the weekly charts under ``root``.
+
+    ``raters/batch-<id>`` keeps who rated which film in which week.  The weeks that
+    the batch touches, however old, are counted again over all batches.
+    """
+    gen = batch_id + 1
+    if charts.is_committed(gen):
+        return
+    good, _ = I.split_ratings(batch, movies)
+    day = F.floor(F.col("ts") / 86400).cast("int")
+    monday = F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))  # day 0 was a Thursday
+    (good.where("ts is not null").select(monday.alias("week"), "movie_id", "user_id").distinct()
+     .write.mode("overwrite").parquet(f"{root}/raters/batch-{batch_id:010d}"))
+    schema = "week date, movie_id bigint, user_id bigint"
+    weeks = spark.read.schema(schema).parquet(f"{root}/raters/batch-{batch_id:010d}").select("week").distinct()
+    raters = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/raters")
+    counts = (raters.join(weeks, "week", "left_semi").distinct().groupBy("week", "movie_id").agg(F.count(F.lit(1)).alias("raters")))
+    top = top_k_per_group(counts, ["week"], [F.desc("raters"), F.col("movie_id")], top_n, "position")
+    charts.upsert(top.select("week", F.col("position").cast("int").alias("position"), "movie_id", "raters"), ["week"], gen)
+
+
+def start_film_charts(ratings: DataFrame, movies: DataFrame, root: str, checkpoint: str, top_n: int = 10,
+                      trigger: dict | None = None):
+    """Start the weekly charts of the most rated films; returns the query."""
+    spark = ratings.sparkSession
+    charts = GenerationTable(spark, f"{root}/charts")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        charts_batch(spark, batch, batch_id, movies, root, charts, top_n)
+
+    return (ratings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

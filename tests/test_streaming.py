@@ -83,3 +83,16 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_out):
     folder, file = [stream_jobs.ratings_stream_upsert(spark, d).select("user_id", "movie_id", "ts", "rating") for d in (tmp_out, base)]
     assert folder.count() == file.count() > 0
     assert folder.exceptAll(file).isEmpty()
+
+
+def test_film_charts_take_late_ratings_in_any_order(spark, data_dir, tmp_out):
+    from tests.oracle import assert_same
+    base = os.path.join(data_dir, "odd")
+    movies = read_table(spark, base, "movies")
+    parts = _split_files(read_table(spark, base, "ratings"), os.path.join(tmp_out, "staged"), 3, "ts")
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    for upto in (1, 3, 3):  # stopped after one file, then started again, then without a new file
+        _landing(parts, landing, upto)
+        charts = stream_jobs.run_film_charts(spark, landing, movies, f"{tmp_out}/state", max_files_per_trigger=1)
+    assert assert_same(charts, stream_jobs.FILM_CHARTS_SQL, base) > 0
