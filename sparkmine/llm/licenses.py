@@ -24,6 +24,15 @@ MORE_PHRASES = {
     "mozilla public license": "mpl", "public domain": "public-domain",
 }
 TAG = "spdx license identifier"
+#: Licence identifiers of the public SPDX licence list (spdx.org/licenses), without their versions.
+IDENTIFIERS = frozenset("""
+0bsd aal afl agpl aladdin apache apl apsl artistic beerware blueoak bsd bsl busl bzip2 cal catosl cc-by cc-by-nc
+cc-by-nc-nd cc-by-nc-sa cc-by-nd cc-by-sa cc-pddc cc0 cddl cdla-permissive cdla-sharing cecill cecill-b cecill-c
+cern-ohl cern-ohl-p cern-ohl-s cern-ohl-w cpal cpl curl ecl efl elastic epl eupl fsfap ftl gfdl gpl hpnd icu ijg
+imagemagick intel ipa ipl isc json lgpl lgpllr libpng liliq-p liliq-r lpl lppl mit mit-cmu mpl ms-pl ms-rl mulanpsl
+naist ncsa netcdf ngpl nposl ntp odbl odc-by ofl ogl-uk openssl osl pddl php postgresql psf python qpl rpl rpsl rscpl
+ruby sgi-b simpl sissl sleepycat sspl tcl unicode-dfs unicode unlicense upl vim w3c watcom wtfpl x11 xnet zlib zpl
+""".split())
 #: How sure each kind of evidence is.
 SURE = {"tag": 0.95, "phrase": 0.8, "reserved": 0.5}
 #: What a choice avoids, the first first.
@@ -33,6 +42,8 @@ _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122
 #: A tag, and what stands before the expression's first part on the line.
 _TAGGED = re.compile(r"spdx-license-identifier:[^A-Za-z0-9()\r\n]*", re.IGNORECASE)
 _PART = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?)")
+#: A version, and what qualifies it, as in ``-2.0-only`` or ``-3-clause``.
+_VERSION = re.compile(r"-v?\d+(\.\d+)*[a-z]?(-.*)?$")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -51,20 +62,27 @@ def _beginning(text: str, start: int) -> list[str]:
     return parts[:valid]
 
 
+def _label(name: str) -> frozenset[str]:
+    """The identifier without its version, if it is a known one."""
+    stem = _VERSION.sub("", name.rstrip("+"))
+    return frozenset([stem] if stem in IDENTIFIERS else [])
+
+
 def evaluate(text: str, start: int = 0) -> frozenset[str]:
     """Labels that the licence expression at ``start`` puts on its user.
 
     ``and`` joins both sides, ``or`` takes the less strict side (the left one
     if alike), ``with`` keeps the licence that it excepts from.  Versions are
-    left out of labels.  The expression ends where the text can't continue it;
-    without a valid beginning there is no label.
+    left out of labels.  Names that are no known licence give no label, and
+    ``or`` then takes the other side.  The expression ends where the text can't
+    continue it; without a valid beginning there is no label.
     """
     values: list[frozenset[str]] = []
     waiting: list[str] = []
 
     def apply(operator: str) -> None:
         right, left = values.pop(), values.pop()
-        rank = lambda side: [label in side for label in STRICT]
+        rank = lambda side: [not side, *(label in side for label in STRICT)]
         values.append(left | right if operator == "and" else left if operator == "with" else min(left, right, key=rank))
 
     for name in _beginning(text, start):
@@ -79,7 +97,7 @@ def evaluate(text: str, start: int = 0) -> frozenset[str]:
                 apply(waiting.pop())
             waiting.append(name)
         else:
-            values.append(frozenset([re.sub(r"-?\d.*|\+$", "", name) or name]))
+            values.append(_label(name))
     while waiting:
         apply(waiting.pop())
     return values[0] if values else frozenset()
@@ -98,9 +116,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = text.encode().translate(_WORDS).split()
             line = f" {b' '.join(words).decode('latin-1')} "
             places, base, labels, doubt = [], set(), set(), 1.0
+            at = word = 0
             for end, phrase in phrases.iter(line):
                 if phrase in BASE_PHRASES:
-                    places.append(line.count(" ", 0, end - len(phrase) - 1))
+                    start = end - len(phrase) - 1
+                    word += line.count(" ", at, start) - line.count(" ", start, at)
+                    at = start
+                    places.append(word)
                     base.add(BASE_PHRASES[phrase])
                 if phrase == TAG:
                     found = frozenset().union(*[evaluate(text, tag.end()) for tag in _TAGGED.finditer(text)])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -111,7 +112,8 @@ def test_short_benchmark_items_are_found_however_their_words_change(spark):
 @pytest.mark.parametrize("expression, labels", [
     ("MIT", {"mit"}), ("GPL-3.0-only OR MIT", {"mit"}), ("(MIT OR GPL-2.0) AND Apache-2.0", {"mit", "apache"}),
     ("GPL-2.0 WITH Classpath-exception-2.0", {"gpl"}), ("(MIT", set()), ("AND", set()), ("", set()),
-    ("MIT -->", {"mit"}), ("MIT Copyright 2020", {"mit"}), ("MIT OR", {"mit"}), ("(MIT) AND ISC. And more", {"mit", "isc"})])
+    ("MIT -->", {"mit"}), ("MIT Copyright 2020", {"mit"}), ("MIT OR", {"mit"}), ("(MIT) AND ISC. And more", {"mit", "isc"}),
+    ("see LICENSE file", set()), ("NOASSERTION", set()), ("X11", {"x11"}), ("CC0-1.0", {"cc0"}), ("unheard-of OR GPL-3.0+", {"gpl"})])
 def test_licence_expressions(expression, labels):
     assert licenses.evaluate(expression) == labels
 
@@ -124,6 +126,20 @@ def test_licence_places(spark):
     assert (none.n_words, none.first_word, none.labels, none.score) == (0, None, "", 0.0)
 
 
+def test_base_notices_equal_brute_force(spark):
+    draw = random.Random(4)
+    parts = ["cc", "by", "CC-BY", "general", "General Public License", "public", "license", "all", "ALL rights", "reserved", "é", "x1", "."]
+    texts = [draw.choice([" ", "\n", "-"]).join(draw.choices(parts, k=k)) for k in range(120)]  # made up for the test
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    phrases = {tuple(phrase.split()): label for phrase, label in licenses.BASE_PHRASES.items()}
+    for row in found.collect():
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.id]))
+        hits = [(k, label) for k in range(len(own)) for phrase, label in phrases.items() if tuple(own[k:k + len(phrase)]) == phrase]
+        assert (row.n_words, row.n_base, row.base_labels) == (len(own), len(hits), ",".join(sorted({label for _, label in hits})))
+        assert (row.first_word, row.last_word) == ((hits[0][0], hits[-1][0]) if hits else (None, None))
+    assert licenses.license_notices(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
 def test_tags_within_a_line(spark):
     text = "<!-- SPDX-License-Identifier: MIT --> x SPDX-License-Identifier: Apache-2.0 Copyright 2020"  # made up for the test
     assert licenses.license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == "apache,mit"
