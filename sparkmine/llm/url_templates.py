@@ -66,7 +66,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     A rule fits its host and all subdomains where the path starts as the
     rule's; the longest wins.  Without a rule the verdict is that of the page's
-    template over ``depth`` segments: ``block`` if more than half is blocked.
+    template over ``depth`` segments, the last of which holds the rest of the
+    path: ``block`` if more than half is blocked, ``allow`` without evidence.
     Null URLs and those without ``://`` have an empty host and path.
     """
     url = F.coalesce(url_col, F.lit(""))
@@ -79,9 +80,10 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                    .withColumn("rule", rule).withColumn("by_rule", verdict), "judged")
     paths = (judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.count("by_rule").alias("judged"),
                                                 F.count_if(F.col("by_rule") == "block").alias("bad"))
-             .withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("everywhere", F.lit(0)))
+             .withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/", depth)).withColumn("everywhere", F.lit(0)))
     overall = judged.agg(F.count_if(F.col("by_rule") == "block"), F.count("by_rule")).first()
-    start = F.lit((overall[0] + 1) / (overall[1] + 2))
+    # The overall share alone blocks nothing: that takes judged pages of the same template.
+    start = F.lit(min(0.5, (overall[0] + 1) / (overall[1] + 2)))
     general = _templates(paths.withColumn("blocked", start), "everywhere", depth, by_level=True)
     found = _templates(general, "host", depth, by_level=False).select("host", "path", "template", "blocked")
     return (judged.join(found, ["host", "path"])

@@ -187,6 +187,15 @@ def test_urls(spark):
     assert [r.verdict for r in found[:3]] == ["block", "allow", "block"]
 
 
+def test_pages_without_evidence_are_allowed_and_long_paths_told_apart(spark):
+    long = [f"http://x.net/{part}/a/b/{end}" for part in ("es", "fr") for end in ("c", "d/e") for _ in range(30)]
+    urls = [*long, None, "no scheme", "http://h.org", "http://h.org/new/page", "http://h.org/es/a/b/d/e"]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("id").collect()
+    assert {r.verdict for r in rows[:120]} == {"block"} and [r.verdict for r in rows[120:124]] == ["allow"] * 4
+    assert rows[124].verdict == "block"  # every judged page below the same path elsewhere is blocked
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string")).isEmpty()
+
+
 def test_unjudged_branches_take_their_verdict_from_other_hosts(spark):
     paths = [("x.net", part) for part in ("es", "fr", "de")] + [("x.com", part) for part in ("es", "fr", "de", "en")]
     urls = [f"http://{host}/{part}/{k}" for host, part in paths for k in range(20)]
