@@ -222,3 +222,27 @@ def test_genre_trends_match_sql(spark, sf001):
         assert_same(rec_jobs.genre_trends_job(spark, sf001), rec_jobs.GENRE_TRENDS_SQL, sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_neighbors_of_large_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_BLOCK_ENTRIES", 400)
+    rng = np.random.default_rng(8)
+    full = np.round(rng.random((150, 40)) * 10) / 2 * (rng.random((150, 40)) < np.linspace(0.02, 0.6, 40))
+    full[100:120] = full[0]  # ties
+    full[140:, 1:] = 0
+    rows = spark.createDataFrame([(int(u), int(m), float(full[u, m]), 0) for u, m in zip(*np.nonzero(full))], RATING_SCHEMA)
+    got = {}
+    for x in R.user_neighbors(rows, k=4).orderBy("user_id", "rank").collect():
+        got.setdefault(x.user_id, []).append((x.neighbor_id, round(x.sim, 9)))
+    norm = np.linalg.norm(full, axis=1)
+    sims = np.divide(full @ full.T, np.outer(norm, norm), out=np.zeros((150, 150)), where=np.outer(norm, norm) > 0)
+    np.fill_diagonal(sims, 0)
+    for u in range(150):
+        best = sorted((-round(s, 9), v) for v, s in enumerate(sims[u]) if s > 0)[:4]
+        assert got.get(u, []) == [(v, -s) for s, v in best]
+
+
+def test_blocks_of_users_grow_with_the_users():
+    assert similarity.block_size_for(400_000, 16_000_000, 12) > 40_000
+    assert similarity.block_size_for(400_000, 400_000_000, 12) == 2_000  # vectors of 1,000 entries
+    assert similarity.block_size_for(100, 1_000, 12) == 256
