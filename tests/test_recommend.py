@@ -246,3 +246,28 @@ def test_blocks_of_users_grow_with_the_users():
     assert similarity.block_size_for(400_000, 16_000_000, 12) > 40_000
     assert similarity.block_size_for(400_000, 400_000_000, 12) == 2_000  # vectors of 1,000 entries
     assert similarity.block_size_for(100, 1_000, 12) == 256
+
+
+def test_items_with_one_vector_are_scored_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    kinds = rng.integers(0, 3, (6, 4)).astype(float)
+    vecs = {i + 100: kinds[rng.integers(6)].tolist() for i in range(60)}
+    users = []
+    for u in range(25):
+        extra = sorted(int(x) for x in rng.choice(60, 7, replace=False) + 100)
+        users.append((u, rng.integers(0, 3, 4).astype(float).tolist(),
+                      sorted(int(x) for x in rng.choice(60, 30, replace=False) + 100), extra, rng.random(7).round(1).tolist()))
+    table = spark.createDataFrame(users, "user_id long, vec array<double>, exclude array<long>, extra_ids array<long>, extra_vals array<double>")
+    items = spark.createDataFrame(list(vecs.items()), "movie_id long, vec array<double>")
+    sizes = []
+    score = similarity._score_chunk
+    monkeypatch.setattr(similarity, "_score_chunk", lambda users, vectors, *rest: sizes.append(len(vectors)) or score(users, vectors, *rest))
+    for alpha, columns in ((0.5, table.columns), (None, ["user_id", "vec", "exclude"]), (None, ["user_id", "vec"])):
+        got = {}
+        for x in similarity.top_k_dense(table.select(columns), items, 4, alpha=alpha).orderBy("user_id", "rank").collect():
+            got.setdefault(x.user_id, []).append((-round(x.score, 9), x.movie_id))
+        for u, vec, exclude, ids, values in users:
+            second = dict(zip(ids, values))
+            total = {i: np.dot(vec, v) if alpha is None else alpha * np.dot(vec, v) + (1 - alpha) * second.get(i, 0) for i, v in vecs.items()}
+            assert got[u] == sorted((-round(t, 9), i) for i, t in total.items() if "exclude" not in columns or i not in exclude)[:4]
+    assert max(sizes) <= 6
