@@ -59,3 +59,11 @@ def test_phrases_overlap_and_need_every_repeat(spark):
     found = tf.phrase_hits(tf.search_index(texts), phrases).collect()
     assert sorted((*r.terms, r.book_id, r.hits, r.first_pos) for r in found) == [
         ("blue", 3, 1, 0), ("red", "fox", 1, 1, 2), ("red", "fox", 2, 1, 0), ("red", "red", 1, 2, 0)]
+
+
+def test_phrases_read_the_index_once(spark):
+    texts = spark.createDataFrame([(1, "red fox"), (2, "blue owl red fox")], "book_id long, text string")
+    phrases = spark.createDataFrame([(["red", "fox"],), (["owl"],)], "terms array<string>")
+    hits = tf.phrase_hits(tf.search_index(texts), phrases)
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("posexplode(") == 1
+    assert sorted((r.book_id, r.first_pos) for r in hits.collect()) == [(1, 0), (2, 1), (2, 2)]
