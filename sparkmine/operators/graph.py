@@ -12,19 +12,27 @@ def influence_edges(author_years: DataFrame, window: int = 5) -> DataFrame:
     """Distinct ``(influencer, influenced)`` pairs of different authors with works
     ``0 <= y2 - y1 <= window`` years apart; works of the same year link both ways.
 
-    The band condition is turned into an equi-join: every ``(author, year)``
-    is expanded to the ``window + 1`` years it can influence and joined on
-    the year, so Spark plans a hash join instead of a nested loop.  Repeated
-    works are removed before the join.
+    The band condition is turned into an equi-join: every author is expanded
+    to the years that the author's works can influence and joined on the year
+    to the authors with works then, so Spark plans a hash join instead of a
+    nested loop.  A pair that meets in several years is kept in the first of
+    them only, so the edges are never gathered to remove repeats.
     """
-    ay = (author_years.where(F.col("author").isNotNull() & F.col("year").isNotNull())
-          .select("author", "year").distinct())
-    src = ay.select(F.col("author").alias("influencer"),
-                    F.explode(F.sequence(F.col("year"), F.col("year") + F.lit(window))).alias("y"))
-    dst = ay.select(F.col("author").alias("influenced"), F.col("year").alias("y"))
-    return (src.join(dst, "y")
-            .where(F.col("influencer") != F.col("influenced"))
-            .select("influencer", "influenced").distinct())
+    years = (author_years.where(F.col("author").isNotNull() & F.col("year").isNotNull())
+             .groupBy("author").agg(F.sort_array(F.collect_set("year")).alias("years")))
+    reach = F.array_distinct(F.flatten(F.transform("years", lambda y: F.sequence(y, y + F.lit(window)))))
+    # ``since`` begins the unbroken run of years around ``y``; the years before it are looked up only where needed.
+    since = F.array_min(F.filter("reach", lambda x, i: x - i == F.col("y") - F.col("nth")))
+    parts = int(author_years.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    src = (years.select(F.col("author").alias("influencer"), reach.alias("reach"))
+           .select("influencer", "reach", F.posexplode("reach").alias("nth", "y"))
+           .select("influencer", "reach", "y", since.alias("since")).repartition(parts))
+    dst = (years.select(F.col("author").alias("influenced"), "years", F.posexplode("years").alias("nth", "y"))
+           .select("influenced", "y", F.slice("years", F.lit(1), F.col("nth")).alias("before"),
+                   F.when(F.col("nth") > 0, F.get("years", F.col("nth") - 1)).alias("last")))
+    first = F.col("last").isNull() | ((F.col("last") < F.col("since")) & ~F.arrays_overlap("reach", "before"))
+    return (src.join(dst, "y").where((F.col("influencer") != F.col("influenced")) & first)
+            .select("influencer", "influenced"))
 
 
 def degrees(edges: DataFrame, src: str = "influencer", dst: str = "influenced",

@@ -71,3 +71,14 @@ def test_regions_around_the_core(spark):
     turn = {"in": "out", "out": "in"}
     assert swapped == {n: (i, size, turn.get(region, region)) for n, (i, size, region) in got.items()}
     assert g.link_structure(frame([])).isEmpty()
+
+
+def test_influence_edges_come_once_without_gathering_them(spark):
+    # made-up authors; several pairs meet in more than one year, one work is repeated
+    works = [("a", 1900), ("a", 1903), ("a", 1950), ("b", 1902), ("b", 1904), ("b", 1951), ("b", 1951), ("c", 1909), ("d", None), (None, 1900)]
+    edges = g.influence_edges(spark.createDataFrame(works, "author string, year int"))
+    known = [(x, y) for x, y in works if x and y]
+    want = {(x, y) for x, p in known for y, q in known if x != y and 0 <= q - p <= 5}
+    assert sorted(map(tuple, edges.collect())) == sorted(want)
+    plan = edges._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
