@@ -2,6 +2,7 @@ import itertools
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Row
 
 from sparkmine.functions.hashing import minhash_coefficients
@@ -107,3 +108,24 @@ def test_shingle_similarity_matches_python(spark):
         "book_a long, book_b long, kind string, jaccard double", block_size=2).collect()
     got = {(r.book_a, r.book_b): r.jaccard for r in rows}
     assert len(got) == 10 and got[(1, 2)] == 1.0 and got[(3, 4)] == 0.0
+
+
+def test_pair_jaccard_equals_brute_force():
+    rng = np.random.default_rng(5)
+    raw = {k: set(rng.integers(0, 12, size=k % 7).tolist()) for k in range(20)}
+    frame = pd.DataFrame({"book_id": list(raw), "g": [np.array(sorted(v), dtype=np.int64) for v in raw.values()]})
+    i, j, a, b = S.pair_ids(frame["book_id"], frame["book_id"], True)
+    for x, y, jaccard in zip(a, b, S.pair_jaccard(frame["g"], frame["g"], i, j)):
+        assert jaccard == (len(raw[x] & raw[y]) / len(raw[x] | raw[y]) if raw[x] and raw[y] else 0.0)
+    assert len(a) == 190
+
+
+def test_pair_blocks_stay_few(spark):
+    """Each item is sent once per block, so blocks must not be small; within them every pair is met once."""
+    def sizes(left, right, same):
+        yield pd.DataFrame({"sent": [len(left) if same else 0], "pairs": [len(S.pair_ids(left["k"], right["k"], same)[0])]})
+
+    items = spark.range(1500).withColumnRenamed("id", "k")
+    for block_size in (None, 1500):  # several blocks of one tile, one block of two tiles
+        pairs = S.all_pairs_by_blocks(items, "k", sizes, "sent long, pairs long", block_size)
+        assert pairs.agg({"pairs": "sum"}).first()[0] == 1500 * 1499 // 2 and pairs.count() <= 10
