@@ -67,3 +67,15 @@ def test_phrases_read_the_index_once(spark):
     hits = tf.phrase_hits(tf.search_index(texts), phrases)
     assert hits._jdf.queryExecution().optimizedPlan().toString().count("posexplode(") == 1
     assert sorted((r.book_id, r.first_pos) for r in hits.collect()) == [(1, 0), (2, 1), (2, 2)]
+
+
+def test_ranking_moves_no_row_per_request_and_book(spark):
+    # made-up books; book 3 is empty, "red" is in all others and so weighs nothing
+    books = spark.createDataFrame([(1, "red fox"), (2, "red owl"), (3, ""), (4, "red owl owl")], "book_id long, text string")
+    requests = spark.createDataFrame([(7, "owl"), (8, "red"), (9, "the"), (10, None)], "request_id long, query_text string")
+    ranked = search_jobs.ranked_search(books, requests)
+    got = {}
+    for r in sorted(ranked.collect(), key=lambda r: (r.request_id, r["rank"])):
+        got.setdefault(r.request_id, []).append(r.book_id)
+    assert got == {7: [4, 2, 1, 3], 8: [1, 2, 3, 4], 9: [1, 2, 3, 4]}
+    assert "Window" not in ranked._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroups")[0]
