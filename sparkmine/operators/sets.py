@@ -30,34 +30,67 @@ def entity_sets(df: DataFrame, id_col: str, elem_col: str) -> DataFrame:
             .withColumn("n", F.size("elems").cast("bigint")))
 
 
+# 64-bit words of a set's sketch.
+SKETCH_WORDS = 4
+
+
+def _sketch(elems: Column) -> list[Column]:
+    """A bitmap of the hashed elements, in ``SKETCH_WORDS`` words."""
+    def word(i: int) -> Column:
+        def add(bits: Column, e: Column) -> Column:
+            h = F.xxhash64(e)
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 8).bitwiseAND(63).cast("int"))
+            return bits.bitwiseOR(F.when(F.pmod(h, F.lit(SKETCH_WORDS)) == i, bit).otherwise(F.lit(0).cast("long")))
+        return F.aggregate(elems, F.lit(0).cast("long"), add)
+
+    return [word(i).alias(f"w{i}") for i in range(SKETCH_WORDS)]
+
+
+def jaccard_candidates(sets: DataFrame, p: int, q: int, id_col: str) -> DataFrame:
+    """Pairs ``a < b`` of sets that can have ``|A & B| / |A | B| >= p / q``; no such pair is missed.
+
+    Such a pair has ``(p + q) * common >= p * (n_a + n_b)``.  Elements are
+    ordered by global frequency, rarest first.  The first element that a pair
+    shares leaves at most ``n - pos`` common ones, which bounds the size of
+    the other set; so the larger set looks for smaller ones by element and
+    class of size, and an element that many sets hold joins few of them.
+    Where the sketches of two sets differ, each bit stands for an element that
+    only one of them has; pairs that differ too much never become rows.
+    """
+    long = sets.where(F.col("n") > 0).select(id_col, F.explode("elems").alias("e"))
+    freq = long.groupBy("e").agg(F.count(F.lit(1)).alias("f"))
+    ordered = (long.join(freq, "e").groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("f", "e"))).alias("cells"))
+               .select(F.col(id_col).alias("id"), F.size("cells").cast("long").alias("n"), F.col("cells.e").alias("elems")))
+    words = [f"w{i}" for i in range(SKETCH_WORDS)]
+    first = F.slice("elems", F.lit(1), (F.col("n") - F.ceil(F.col("n") * p / q) + 1).cast("int"))
+    places = (ordered.select("id", "n", *_sketch(F.col("elems")), first.alias("first"))
+              .select("id", "n", *words, F.posexplode("first").alias("pos", "e")).withColumn("rest", F.col("n") - F.col("pos")))
+    size_class = lambda n: F.floor(F.log2(n) * 2).cast("int")
+    least = F.ceil(F.col("n") * p / q)
+    most = F.least("n", F.floor(F.col("rest") * (p + q) / p) - F.col("n"))
+    large = (places.where(most >= least)
+             .select("*", F.explode(F.sequence(size_class(least), size_class(most))).alias("class")).alias("x"))
+    small = places.where(F.col("rest") * (p + q) >= F.col("n") * (2 * p)).withColumn("class", size_class(F.col("n"))).alias("y")
+    x, y = ({c: F.col(f"{side}.{c}") for c in ("id", "n", "rest", "e", "class", *words)} for side in "xy")
+    total = x["n"] + y["n"]
+    differ = sum(F.bit_count(x[w].bitwiseXOR(y[w])) for w in words)
+    return (large.join(small, (x["e"] == y["e"]) & (x["class"] == y["class"])
+                       & ((y["n"] < x["n"]) | ((y["n"] == x["n"]) & (y["id"] < x["id"])))
+                       & (F.least(x["rest"], y["rest"]) * (p + q) >= total * p) & ((total - differ) * (p + q) >= total * (2 * p)))
+            .select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"))
+            .repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b").distinct())
+
+
 def jaccard_join(sets: DataFrame, threshold: float = 0.5, id_col: str = "id") -> DataFrame:
     """Every pair ``a < b`` of non-empty sets with ``|A & B| / |A | B| >= threshold``.
 
-    ``sets`` has ``(id, elems, n)``.  Elements are ordered by global
-    frequency, rarest first; a pair reaching the threshold must share an
-    element within the first ``n - ceil(threshold * n) + 1`` of both sets, so
-    only those prefixes are joined.  Candidates also pass the size filter
-    ``threshold * max(n_a, n_b) <= min(n_a, n_b)`` and are verified exactly
-    with integer arithmetic, so a pair exactly at the threshold is kept.
+    ``sets`` has ``(id, elems, n)``.  The candidates are verified exactly with
+    integer arithmetic, so a pair exactly at the threshold is kept.
     """
     p, q = exact_fraction(threshold)
     if p <= 0:
         raise ValueError("threshold must be positive")
-    long = sets.where(F.col("n") > 0).select(id_col, "n", F.explode("elems").alias("e"))
-    freq = long.groupBy("e").agg(F.count(F.lit(1)).alias("f"))
-    w = Window.partitionBy(id_col).orderBy("f", "e")
-    prefix_len = F.col("n") - F.floor((F.col("n") * F.lit(p) + F.lit(q - 1)) / F.lit(q)) + F.lit(1)
-    pref = (long.join(freq, "e")
-            .withColumn("pos", F.row_number().over(w))
-            .where(F.col("pos") <= prefix_len)
-            .select(id_col, "n", "e"))
-    a = pref.select(F.col(id_col).alias("a"), F.col("n").alias("na"), "e")
-    b = pref.select(F.col(id_col).alias("b"), F.col("n").alias("nb"), "e")
-    cand = (a.join(b, "e")
-            .where((F.col("a") < F.col("b"))
-                   & (F.least("na", "nb") * F.lit(q) >= F.greatest("na", "nb") * F.lit(p)))
-            .select("a", "b").distinct())
-    return verify_pairs(cand, sets, id_col, p, q)
+    return verify_pairs(jaccard_candidates(sets, p, q, id_col), sets, id_col, p, q)
 
 
 def verify_pairs(cand: DataFrame, sets: DataFrame, id_col: str, p: int, q: int) -> DataFrame:

@@ -32,6 +32,21 @@ def test_jaccard_join_equals_brute_force(spark):
     assert (7, 8) in {(r.a, r.b) for r in S.jaccard_join(sets, 0.5, "id").collect()}
 
 
+def test_common_elements_make_few_candidates(spark):
+    """Element 0 is in every set, but no two sets are alike."""
+    pairs = spark.range(1, 401).selectExpr("id", "explode(array(0, id, id + 1000)) AS e")
+    sets = S.entity_sets(pairs.union(spark.createDataFrame([(401, 0), (402, 0)], "id long, e long")), "id", "e")
+    assert [tuple(r) for r in S.jaccard_candidates(sets, 1, 2, "id").collect()] == [(401, 402)]
+
+
+def test_set_join_of_random_sets_equals_brute_force(spark):
+    rng = np.random.default_rng(11)
+    raw = {k: set((rng.random(int(rng.integers(1, 9 if k % 3 else 60))) ** 3 * 40).astype(int).tolist()) for k in range(220)}
+    sets = S.entity_sets(spark.createDataFrame([(k, e) for k, v in raw.items() for e in v], "id long, e long"), "id", "e")
+    for th in (0.5, 0.6, 0.35, 0.05):
+        assert {(r.a, r.b): r.common for r in S.jaccard_join(sets, th, "id").collect()} == _brute(raw, th), th
+
+
 def test_user_set_queries_match_sql(spark, sf001):
     assert_same(set_jobs.user_movie_sets(spark, sf001), set_jobs.USER_MOVIE_SETS_SQL, sf001)
     assert_same(set_jobs.jaccard_join(spark, sf001), set_jobs.JACCARD_JOIN_SQL, sf001)
