@@ -105,6 +105,20 @@ def test_predictions_skip_and_zero(spark):
             assert z.prediction <= s.prediction + 1e-12
 
 
+def test_evidence_of_users_and_films(spark):
+    ratings = spark.createDataFrame([(1, 10, 4.0), (1, 11, 2.0), (2, 10, 5.0), (2, 12, 1.0), (3, 12, 3.0)],
+                                    "user_id long, movie_id long, rating double")
+    users = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.25)], "user_id long, neighbor_id long, sim double")
+    films = spark.createDataFrame([(12, 10, 0.5), (12, 11, 0.25), (10, 11, 1.0)], "movie_id long, neighbor_id long, sim double")
+    scores = lambda df: {(r.user_id, r.movie_id): (r.score, r.contributors) for r in df.collect()}
+    assert scores(R.user_cf_scores(ratings, users)) == {(1, 12): (1.25 / 0.75, 2)}
+    assert scores(R.item_cf_scores(ratings, films)) == {(1, 12): (2.5 / 0.75, 2)}
+    known = {(r.user_id, r.movie_id): (r.prediction, r.contributors) for r in R.predict_item_cf(ratings, films).collect()}
+    assert known == {(1, 10): (2.0, 1), (1, 11): (None, 0), (2, 10): (None, 0), (2, 12): (5.0, 1), (3, 12): (None, 0)}
+    # what is sent per user, film and neighbour: two plain numbers
+    assert [t for _, t in R._film_lists(ratings, "user_id", "rating").dtypes] == ["bigint", "array<bigint>", "array<double>"]
+
+
 def test_hybrid_alpha_one_follows_content_order(spark, sf001):
     ratings = rec_jobs.clean_ratings(spark, sf001)
     movies = rec_jobs.read_table(spark, sf001, "movies")
