@@ -111,6 +111,16 @@ def _coeff_arrays(coeffs: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray
     return a, b
 
 
+def _remainder(values: np.ndarray, modulus: int) -> np.ndarray:
+    """``values % modulus`` of values below ``2^62``; by ``2^31 - 1`` it takes no division."""
+    if modulus != MERSENNE_31:
+        return values % modulus
+    for _ in range(2):
+        values = (values & MERSENNE_31) + (values >> 31)
+    values[values == MERSENNE_31] = 0
+    return values
+
+
 def minhash_udf(coeffs: list[tuple[int, int]], modulus: int = MERSENNE_31):
     """A Pandas UDF: array of non-negative integers -> MinHash signature.
 
@@ -131,9 +141,8 @@ def minhash_udf(coeffs: list[tuple[int, int]], modulus: int = MERSENNE_31):
             x = np.asarray(s, dtype=np.int64) % modulus
             best = np.full(a.shape[0], np.iinfo(np.int64).max, dtype=np.int64)
             for start in range(0, x.shape[0], 4096):
-                chunk = x[start:start + 4096]
-                vals = (a[:, None] * chunk[None, :] + b[:, None]) % modulus
-                np.minimum(best, vals.min(axis=1), out=best)
+                vals = _remainder(x[start:start + 4096, None] * a + b, modulus)
+                np.minimum(best, vals.min(axis=0), out=best)
             out.append(best)
         return pd.Series(out)
 
@@ -177,6 +186,31 @@ def band_candidates(sig: DataFrame, bands: list[tuple[int, int]], id_col: str =
             .groupBy(*keys, "a", "b").agg(F.count(F.lit(1)).cast("int").alias("bands")))
 
 
+def distinct_sets(sets: DataFrame, id_col: str) -> DataFrame:
+    """Non-empty sets, each once: its lowest id, ``elems``, ``n`` and ``copies``, the number of ids that have it."""
+    return (sets.where(F.size("elems") > 0).groupBy("elems")
+            .agg(F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("copies"))
+            .select(id_col, "elems", F.size("elems").cast("bigint").alias("n"), "copies"))
+
+
+def band_collisions(sig: DataFrame, spans: list[tuple[int, int, int]], id_col: str = "id") -> DataFrame:
+    """``(run, a, b)``, each once: pairs ``a < b`` equal on all positions of at least one band of a run.
+
+    ``spans`` lists ``(run, start, length)`` of every band.  A band travels as a
+    64-bit hash, so what is sent does not depend on the length of signatures;
+    among a million ids, the chance that two different bands meet is below
+    one in ten million for each band.
+    """
+    spec = F.array(*[F.struct(F.lit(s + 1).alias("s"), F.lit(n).alias("n")) for _, s, n in spans])
+    runs = F.array(*[F.lit(run) for run, _, _ in spans])
+    keys = saved(sig.select(id_col, F.transform(spec, lambda x: F.xxhash64(F.slice("signature", x["s"], x["n"]))).alias("keys")), "bands")
+    rows = keys.select(id_col, F.posexplode("keys").alias("band", "key"))
+    # Files of packed bands look small enough to broadcast; their rows are not.
+    pairs = (rows.withColumnRenamed(id_col, "a").hint("merge").join(rows.withColumnRenamed(id_col, "b"), ["band", "key"])
+             .where("a < b"))
+    return pairs.select(F.get(runs, F.col("band")).alias("run"), "a", "b").distinct()
+
+
 def lsh_bands(t: int, r: int) -> list[tuple[int, int]]:
     """``t / r`` consecutive bands of ``r`` positions."""
     if t % r:

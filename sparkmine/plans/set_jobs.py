@@ -14,6 +14,7 @@ from sparkmine.functions.text import char_shingles, lower_strip, word_shingles,
 from sparkmine.operators import sets as S
 from sparkmine.operators.graph import connected_components
 from sparkmine.operators.util import exact_fraction, spread
+from sparkmine.session import saved
 from sparkmine.sources.tables import read_table
 
 DEFAULT_SEED = 42
@@ -235,39 +236,39 @@ LSH_SETTINGS = [(50, 5, 10), (100, 5, 20), (200, 5, 40), (200, 10, 20)]
 def lsh_experiment_job(spark: SparkSession, base_dir: str, settings=None, runs: int = 5,
                        threshold: float = 0.6, seed: int = DEFAULT_SEED,
                        modulus: int = MERSENNE_31) -> DataFrame:
-    """Mean false positives and negatives of unverified LSH candidates, per ``(t, r, b)``."""
+    """Mean false positives and negatives of unverified LSH candidates, per ``(t, r, b)``.
+
+    Users with the same films have the same signatures, so each distinct set
+    is compared once and its pairs count for all users who have it.
+    """
     settings = settings or LSH_SETTINGS
-    sets = _user_sets(spark, base_dir).persist()
-    exact = S.jaccard_join(sets, threshold, "user_id").select("a", "b").persist()
-    configs = [(i, r) for i in range(len(settings)) for r in range(runs)]
-    all_coeffs, spans = [], []
-    for i, run in configs:
-        t = settings[i][0]
-        spans.append((i, run, len(all_coeffs), t))
-        all_coeffs += minhash_coefficients(t, seed, modulus, salt=f"lsh{i}-run{run}")
-    sig = S.set_minhash(sets, all_coeffs, "user_id", modulus)
-    spec = F.array(*[F.struct(F.lit(i).alias("cfg"), F.lit(run).alias("run"),
-                              F.lit(start + 1).alias("s"), F.lit(ln).alias("l"))
-                     for i, run, start, ln in spans])
-    sig = (sig.select("user_id", "signature", F.explode(spec).alias("c"))
-           .select(F.col("c.cfg").alias("cfg"), F.col("c.run").alias("run"), "user_id",
-                   F.slice("signature", F.col("c.s"), F.col("c.l")).alias("signature"))).persist()
-    found = None
+    sets = saved(S.distinct_sets(_user_sets(spark, base_dir), "user_id"), "film-sets")
+    copies = sets.where("copies > 1").select("user_id", "copies")
+
+    def weighted(pairs: DataFrame) -> DataFrame:
+        x, y = (copies.select(F.col("user_id").alias(side), F.col("copies").alias(f"of_{side}")) for side in "ab")
+        return (pairs.join(x, "a", "left").join(y, "b", "left")
+                .withColumn("pairs", F.coalesce("of_a", F.lit(1)) * F.coalesce("of_b", F.lit(1))).drop("of_a", "of_b"))
+
+    exact = saved(weighted(S.jaccard_join(sets, threshold, "user_id").select("a", "b")), "exact-pairs")
+    equal = sets.agg(F.coalesce(F.sum(F.expr("copies * (copies - 1) div 2")), F.lit(0))).first()[0]
+    different = exact.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+    per_run = None
     for i, (t, r, b) in enumerate(settings):
-        c = S.band_candidates(sig.where(F.col("cfg") == i), S.lsh_bands(t, r), "user_id", ["cfg", "run"])
-        found = c if found is None else found.unionByName(c)
-    exact_cfg = exact.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("cfg"), F.lit(r).alias("run")) for i, r in configs])).alias("c"),
-        "a", "b").select("c.cfg", "c.run", "a", "b")
-    err = _errors(found.select("cfg", "run", "a", "b"), exact_cfg, ["cfg", "run"])
-    cfg = spark.createDataFrame([(i, r, *settings[i]) for i, r in configs],
+        coeffs = [c for run in range(runs) for c in minhash_coefficients(t, seed, modulus, salt=f"lsh{i}-run{run}")]
+        bands = [(run, run * t + start, length) for run in range(runs) for start, length in S.lsh_bands(t, r)]
+        found = weighted(S.band_collisions(S.set_minhash(sets, coeffs, "user_id", modulus), bands, "user_id"))
+        hits = (found.join(exact.select("a", "b", F.lit(True).alias("is_exact")), ["a", "b"], "left").groupBy("run")
+                .agg(F.sum("pairs").alias("found"), F.sum(F.when(F.col("is_exact"), F.col("pairs"))).alias("right")))
+        hits = hits.select(F.lit(i).alias("cfg"), "run", "found", F.coalesce("right", F.lit(0)).alias("right"))
+        per_run = hits if per_run is None else per_run.unionByName(hits)
+    cfg = spark.createDataFrame([(i, run, *settings[i]) for i in range(len(settings)) for run in range(runs)],
                                 "cfg int, run int, t int, r int, b int")
-    n_exact = exact.count()
-    per_run = cfg.join(err, ["cfg", "run"], "left").fillna(0, ["fp", "fn"])
-    return (per_run.groupBy("t", "r", "b").agg(F.count(F.lit(1)).cast("int").alias("runs"),
-                                               F.avg("fp").alias("mean_fp"), F.avg("fn").alias("mean_fn"))
-            .select("t", "r", "b", "runs", F.lit(n_exact).cast("bigint").alias("exact_pairs"),
-                    "mean_fp", "mean_fn"))
+    per_run = cfg.join(per_run, ["cfg", "run"], "left").fillna(0, ["found", "right"])
+    return (per_run.groupBy("t", "r", "b")
+            .agg(F.count(F.lit(1)).cast("int").alias("runs"), F.avg(F.col("found") - F.col("right")).alias("mean_fp"),
+                 F.avg(F.lit(different) - F.col("right")).alias("mean_fn"))
+            .select("t", "r", "b", "runs", F.lit(equal + different).cast("bigint").alias("exact_pairs"), "mean_fp", "mean_fn"))
 
 
 def _clean_books(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -77,6 +77,27 @@ def test_lsh_equal_sets_collide_in_all_bands(spark):
     assert [(r.a, r.b, r.bands) for r in cand] == [(1, 2, 4)]
 
 
+def test_band_collisions_are_counted_for_all_copies(spark, tmp_out):
+    """Made-up users, several with the same films: errors equal those of all pairs, and no side of the join is broadcast."""
+    rng = np.random.default_rng(8)
+    raw = {k: tuple(sorted(set(rng.integers(0, 14, size=1 + k % 6).tolist()))) for k in range(60)}
+    ratings = spark.createDataFrame([(u, m, 4.0, 1) for u, films in raw.items() for m in films], "user_id long, movie_id long, rating double, ts long")
+    ratings.write.parquet(f"{tmp_out}/ratings.parquet")
+    exact = set(_brute({k: set(v) for k, v in raw.items()}, 0.6))
+    sets = S.entity_sets(ratings, "user_id", "movie_id")
+    wrong, missed = [], []
+    for run in range(2):
+        sig = S.set_minhash(sets, minhash_coefficients(12, 42, salt=f"lsh0-run{run}"), "user_id")
+        found = {(r.a, r.b) for r in S.band_candidates(sig, S.lsh_bands(12, 3), "user_id").collect()}
+        rows = S.band_collisions(sig, [(7, *band) for band in S.lsh_bands(12, 3)], "user_id")
+        assert sorted(map(tuple, rows.collect())) == sorted((7, a, b) for a, b in found)
+        assert "SortMergeJoin" in rows._jdf.queryExecution().executedPlan().toString()
+        wrong.append(len(found - exact))
+        missed.append(len(exact - found))
+    row, = set_jobs.lsh_experiment_job(spark, tmp_out, settings=[(12, 3, 4)], runs=2).collect()
+    assert tuple(row) == (12, 3, 4, 2, len(exact), sum(wrong) / 2, sum(missed) / 2)
+
+
 def test_signature_join_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 6, size=(60, 24))
