@@ -128,6 +128,21 @@ def test_hybrid_alpha_one_follows_content_order(spark, sf001):
         assert math.isclose(row.hybrid, row.content, abs_tol=1e-12)
 
 
+def test_svd_of_films_with_large_ids(spark, monkeypatch):
+    """Both methods give numpy's singular values, however far apart the film ids lie."""
+    dense = np.random.default_rng(4).integers(0, 6, size=(150, 120)) * 1.0
+    rows = [(u, m * 10 ** 9, float(dense[u, m])) for u, m in zip(*np.nonzero(dense))]
+    ratings = spark.createDataFrame([(int(u), int(m), x) for u, m, x in rows], "user_id long, movie_id long, rating double")
+    u, s, vt = np.linalg.svd(dense)
+    want = (u[:, :3] * s[:3]) @ vt[:3]
+    for widest in (6_000, 100):
+        monkeypatch.setattr(MF, "MAX_GRAMIAN_COLS", widest)
+        sigma, user, film = MF.truncated_svd(ratings, k=3)
+        assert np.allclose(sigma, s[:3])
+        for x in MF.svd_scores(ratings, sigma, user, film).collect():
+            assert abs(x.score - want[x.user_id, x.movie_id // 10 ** 9]) < 1e-6
+
+
 def test_svd_laws(spark):
     r = _small_ratings(spark)
     sigma, user, film = MF.truncated_svd(r, k=40)
